@@ -29,14 +29,25 @@ LAGS = (1, 3, 6, 12)
 
 # ---- packed series (array<struct<date, value>>) ---------------------------
 
+def shifted(arr: Column, k: int, dtype: str = "double") -> Column:
+    """The array moved ``k`` places later: element i is ``arr[i - k]``,
+    NULL for the first ``k``. Pairing an array with shifted copies of
+    itself evaluates each array once per row, where indexing a computed
+    array inside a lambda would recompute it for every element."""
+    head = F.array_repeat(F.lit(None).cast(dtype), k)
+    return F.concat(head, F.slice(arr, 1, F.greatest(F.size(arr) - k, F.lit(0))))
+
+
 def valid_changes(series: Column) -> Column:
     """array<struct<date, value, prev_value, pct_change>> of the valid
     changes of a packed series, in date order."""
-    steps = F.transform(series, lambda s, i: F.struct(
-        s["date"].alias("date"),
-        s["value"].alias("value"),
-        F.get(series, i - 1)["value"].alias("prev_value"),
-        growth(s["value"], F.get(series, i - 1)["value"]).alias("pct_change")))
+    prev = shifted(F.transform(series, lambda s: s["value"]), 1)
+    pairs = F.arrays_zip(series.alias("s"), prev.alias("p"))
+    steps = F.transform(pairs, lambda e: F.struct(
+        e["s"]["date"].alias("date"),
+        e["s"]["value"].alias("value"),
+        e["p"].alias("prev_value"),
+        growth(e["s"]["value"], e["p"]).alias("pct_change")))
     return F.filter(steps, lambda s: s["pct_change"].isNotNull())
 
 
@@ -45,12 +56,14 @@ def lagged_changes(changes: Column, lags: Sequence[int] = LAGS) -> Column:
     the k-th preceding valid row (k in ``lags``) and its calendar month;
     rows lacking any lag are dropped."""
     longest = max(lags)
-    rows = F.transform(changes, lambda c, i: F.struct(
-        c["date"].alias("date"),
-        c["value"].alias("value"),
-        c["pct_change"].alias("pct_change"),
-        *[F.get(changes, i - k)["pct_change"].alias(f"lag_{k}") for k in lags],
-        F.month(c["date"]).alias("month")))
+    pct = F.transform(changes, lambda c: c["pct_change"])
+    zipped = F.arrays_zip(changes.alias("c"), *[shifted(pct, k).alias(f"lag_{k}") for k in lags])
+    rows = F.transform(zipped, lambda e: F.struct(
+        e["c"]["date"].alias("date"),
+        e["c"]["value"].alias("value"),
+        e["c"]["pct_change"].alias("pct_change"),
+        *[e[f"lag_{k}"].alias(f"lag_{k}") for k in lags],
+        F.month(e["c"]["date"]).alias("month")))
     return F.filter(rows, lambda r: r[f"lag_{longest}"].isNotNull())
 
 

@@ -58,5 +58,13 @@ def read_wide(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def month_columns(df: DataFrame) -> list[tuple[str, datetime.date]]:
-    """(column, month-end date) for every month column, in file order."""
-    return [(name, month_column_date(name)) for name in df.columns[5:]]
+    """(column, month-end date) for every month column, in file order.
+
+    The columns must be consecutive months: series positions then stand
+    for calendar months, so "12 positions earlier" is "a year earlier".
+    """
+    cols = [(name, month_column_date(name)) for name in df.columns[5:]]
+    for (_, a), (name, b) in zip(cols, cols[1:]):
+        if (b.year * 12 + b.month) - (a.year * 12 + a.month) != 1:
+            raise ValueError(f"month columns are not consecutive at {name}")
+    return cols
