@@ -39,9 +39,14 @@ def valid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_changes(all_homes(spark, data_dir), ["metro_id"])
 
 
+def training_rows_from(prices: DataFrame) -> DataFrame:
+    """Training rows of a (metro_id, date, zhvi_value) price history."""
+    return with_lags(with_changes(prices, ["metro_id"]), ["metro_id"]).select(*TRAINING_COLUMNS)
+
+
 def build_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's training rows: change, its 1/3/6/12-row lags and month."""
-    return with_lags(valid_changes(spark, data_dir), ["metro_id"]).select(*TRAINING_COLUMNS)
+    return training_rows_from(all_homes(spark, data_dir))
 
 
 VALID_CHANGES_CTE = """
@@ -70,7 +75,12 @@ def build_forecast_seed(spark: SparkSession, data_dir: str, report: bool = True)
 
     Metros with 1 to 11 changes are skipped and reported; metros with
     none are absent."""
-    ch = valid_changes(spark, data_dir)
+    return seed_from(all_homes(spark, data_dir), report)
+
+
+def seed_from(prices: DataFrame, report: bool = True) -> DataFrame:
+    """Forecast seed of a (metro_id, date, zhvi_value) price history."""
+    ch = with_changes(prices, ["metro_id"])
     counted = ch.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("metro_id")))
     if report:
         report_keys(counted.where(F.col("_n") < SEED_LENGTH).select("metro_id").distinct(),
