@@ -9,6 +9,7 @@ the packed row before it is exploded into months (panels).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -388,11 +389,10 @@ FROM rent_wide GROUP BY RegionID HAVING count(*) > 1"""
 def region_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region names used by more than one region id."""
     pairs = home_values(spark, data_dir).select("RegionName", "RegionID").distinct()
-    w = Window.partitionBy("RegionName")
-    shared = pairs.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
-    return shared.groupBy("RegionName").agg(
+    out = pairs.groupBy("RegionName").agg(
         F.array_sort(F.collect_list("RegionID")).alias("region_ids"),
         F.count(F.lit(1)).alias("regions"))
+    return out.where(F.col("regions") > 1)
 
 
 REGION_NAME_CONFLICTS_SQL = """
@@ -452,9 +452,9 @@ def approx_distinct_regions_by_state(spark: SparkSession, data_dir: str) -> Data
         F.approx_count_distinct("RegionID", DISTINCT_RSD).alias("regions_approx"))
 
 
-def _region_state(wide: DataFrame) -> DataFrame:
-    """Forecast state of every region with at least 12 valid changes."""
-    recent = _recent_changes(wide, SEED_LENGTH)
+def _region_state(recent: DataFrame) -> DataFrame:
+    """Forecast state of every region with at least 12 valid changes,
+    from the output of :func:`_recent_changes`."""
     return recent.where(F.size("changes") >= SEED_LENGTH).select(
         "RegionID",
         F.transform("changes", lambda c: c["pct_change"]).alias("changes"),
@@ -462,15 +462,22 @@ def _region_state(wide: DataFrame) -> DataFrame:
         F.element_at("changes", -1)["date"].alias("last_date"))
 
 
+def region_forecast_state(wide: DataFrame, report: bool = True) -> DataFrame:
+    """Seeds of every region; regions with 1 to 11 valid changes are
+    reported as skipped. The compact seeds are persisted because the
+    report and the forecast both read them."""
+    recent = _recent_changes(wide, SEED_LENGTH).persist(StorageLevel.MEMORY_AND_DISK)
+    if report:
+        report_keys(recent.where(F.size("changes") < SEED_LENGTH).select("RegionID"),
+                    "regions skipped for fewer than 12 valid changes")
+    return _region_state(recent)
+
+
 def fixed_model_forecast_all_regions(spark: SparkSession, data_dir: str,
                                      report: bool = True) -> DataFrame:
     """The fixed-model recursive forecast for every ranked region."""
     wide = home_values(spark, data_dir).where(F.col("SizeRank") > 0)
-    recent = _recent_changes(wide, SEED_LENGTH)
-    if report:
-        report_keys(recent.where(F.size("changes") < SEED_LENGTH).select("RegionID"),
-                    "regions skipped for fewer than 12 valid changes")
-    state = _region_state(wide)
+    state = region_forecast_state(wide, report)
     out = recurse_with_expression(state, ["RegionID"], fixed_linear_change, HORIZON)
     return out.select("RegionID", "step", "forecast_date", "predicted_change", "predicted_zhvi")
 
@@ -507,3 +514,43 @@ r AS (SELECT *, row_number() OVER (PARTITION BY StateName ORDER BY growth DESC,
       FROM g WHERE growth IS NOT NULL)
 SELECT StateName AS state, CAST(state_rank AS INTEGER) AS state_rank, RegionID, RegionName, growth
 FROM r WHERE state_rank <= 10"""
+
+
+def price_rent_growth_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year home-value growth beside year-over-year rent growth
+    per region and month, and their gap: positive when prices outrun rents.
+
+    Like the price-to-rent ratio, the releases are joined once per region
+    on their packed rows and the months aligned by position."""
+    hw, rw = home_values(spark, data_dir), rents(spark, data_dir)
+    home = distinct_regions(hw).withColumnRenamed("vals", "h")
+    rent = distinct_regions(rw).withColumnRenamed("vals", "r")
+    first = month_columns(hw)[0][1]
+    r_offsets = F.array(*[F.lit((d.year * 12 + d.month) - (first.year * 12 + first.month))
+                          for _, d in month_columns(rw)])
+    r_dates = month_dates(rw)
+    joined = home.join(rent, "RegionID", "inner")
+    h, r = F.col("h"), F.col("r")
+    rows = F.transform(r, lambda v, i: F.struct(
+        F.get(r_dates, i).alias("date"),
+        F.get(h, F.get(r_offsets, i)).alias("h_now"),
+        F.get(h, F.get(r_offsets, i) - 12).alias("h_ago"),
+        v.alias("r_now"),
+        F.get(r, i - 12).alias("r_ago")))
+    kept = F.filter(rows, lambda x: x["h_now"].isNotNull() & (x["h_ago"] != 0) &
+                    x["r_now"].isNotNull() & (x["r_ago"] > 0))
+    out = joined.select("RegionID", F.inline(kept))
+    home_yoy = F.col("h_now") / F.col("h_ago") - 1
+    rent_yoy = F.col("r_now") / F.col("r_ago") - 1
+    return out.select("RegionID", "date", home_yoy.alias("home_yoy"), rent_yoy.alias("rent_yoy"),
+                      (home_yoy - rent_yoy).alias("growth_gap"))
+
+
+PRICE_RENT_GROWTH_GAP_SQL = "WITH " + HOME_PANEL_CTE + "," + RENT_PANEL_CTE + """,
+hy AS (SELECT a.RegionID, a.date, a.zhvi_value / b.zhvi_value - 1 AS home_yoy
+       FROM hp a JOIN hp b ON a.RegionID = b.RegionID AND b.date = CAST(last_day(a.date - INTERVAL 12 MONTH) AS DATE)
+       WHERE a.zhvi_value IS NOT NULL AND b.zhvi_value IS NOT NULL AND b.zhvi_value <> 0),
+ry AS (SELECT a.RegionID, a.date, a.zori_value / b.zori_value - 1 AS rent_yoy
+       FROM rp a JOIN rp b ON a.RegionID = b.RegionID AND b.date = CAST(last_day(a.date - INTERVAL 12 MONTH) AS DATE)
+       WHERE a.zori_value IS NOT NULL AND b.zori_value IS NOT NULL AND b.zori_value > 0)
+SELECT RegionID, date, home_yoy, rent_yoy, home_yoy - rent_yoy AS growth_gap FROM hy JOIN ry USING (RegionID, date)"""

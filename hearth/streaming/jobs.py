@@ -65,6 +65,46 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
 
 
+def _committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
+    """{batch id: folder} of every committed batch attempt in a sink; the
+    first committed attempt of a batch wins."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{sink}/batch=*/attempt=*/_SUCCESS")) or []
+    out: dict[int, str] = {}
+    for status in sorted(str(s.getPath().getParent().toString()) for s in found):
+        batch = int(status.rstrip("/").split("/")[-2].split("=")[1])
+        out.setdefault(batch, status)
+    return out
+
+
+def _write_batch_once(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Writes a micro batch's rows unless that batch already committed.
+
+    A batch replayed after a stop has the same id and the same input, so
+    a committed copy is kept and the replay writes nothing. An attempt
+    stopped half way has no commit marker, stays invisible, and the
+    replay writes a fresh attempt folder beside it."""
+    spark = batch.sparkSession
+    if batch_id in _committed_batches(spark, sink):
+        return
+    batch.write.mode("errorifexists").parquet(
+        os.path.join(sink, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+
+
+def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Rows of every committed batch, with its id as ``batch``."""
+    parts = [spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(b).cast("long"))
+             for b, path in sorted(_committed_batches(spark, sink).items())]
+    if not parts:
+        return spark.createDataFrame([], _with_batch(schema))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _run(writer, checkpoint: str) -> None:
     """Processes everything available, then stops (``availableNow``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -90,23 +130,19 @@ def run_macro_monthly_means(spark: SparkSession, source: str, sink: str, checkpo
     Repeated series rows are dropped by a streaming dedupe on series_id,
     whose state remembers every series seen. A series row carries its
     whole history, so each new series' means are computed in its micro
-    batch and written to a folder named by the batch id; a replayed batch
-    overwrites its own folder, so nothing is counted twice."""
+    batch and written under the batch id; a replayed batch that already
+    committed writes nothing, so nothing is counted twice."""
     rows = _stream(spark, source, MACRO_SERIES_SCHEMA, max_files).dropDuplicates(["series_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = observations(batch).where(F.col("frequency").startswith("Weekly"))
-        means = monthly_means(obs, ["series_id"], "date", "value")
-        means.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        _write_batch_once(monthly_means(obs, ["series_id"], "date", "value"), sink, batch_id)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_macro_monthly_means(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        out = spark.read.schema(_with_batch(MONTHLY_MEANS_SCHEMA)).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], MONTHLY_MEANS_SCHEMA)
+    out = _read_batches(spark, sink, MONTHLY_MEANS_SCHEMA)
     return out.select(*[f.name for f in MONTHLY_MEANS_SCHEMA.fields])
 
 
@@ -129,17 +165,14 @@ def run_series_state(spark: SparkSession, source: str, sink: str, checkpoint: st
         F.max_by("zhvi_value", "date").alias("last_price"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        _write_batch_once(batch, sink, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_series_state(spark: SparkSession, sink: str) -> DataFrame:
     """The latest emitted state of every series."""
-    try:
-        log = spark.read.schema(_with_batch(SERIES_STATE_SCHEMA)).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], SERIES_STATE_SCHEMA)
+    log = _read_batches(spark, sink, SERIES_STATE_SCHEMA)
     w = Window.partitionBy("metro_id", "home_type").orderBy(F.col("batch").desc())
     latest = log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.select("metro_id", "home_type", "rows", "prices", "first_date", "last_date", "last_price")
