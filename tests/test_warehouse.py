@@ -100,3 +100,15 @@ def test_backfill_is_idempotent(spark, small_dir):
 def test_roster_ids_follow_rank(spark, small_dir):
     a = loads.build_metro_roster(spark, small_dir).orderBy("metro_id").collect()
     assert [r.metro_id for r in a] == list(range(1, len(a) + 1))
+
+
+def test_refresh_writes_one_new_snapshot_and_reruns_write_nothing(spark, small_dir):
+    root = _fresh_root()
+    wh = Warehouse(spark, root)
+    wh.write_snapshot("dim_metro", spark.read.parquet(os.path.join(small_dir, "metro_roster.parquet")))
+    wh.write_snapshot("fact_home_values", spark.read.parquet(os.path.join(small_dir, "home_value_history.parquet")))
+    n = loads.refresh_warehouse_home_values(spark, small_dir, root)
+    snaps = sorted(os.listdir(os.path.join(root, "fact_home_values")))
+    assert n == loads.refresh_home_values(spark, small_dir).count()
+    assert loads.refresh_warehouse_home_values(spark, small_dir, root) == n
+    assert sorted(os.listdir(os.path.join(root, "fact_home_values"))) == snaps and len(snaps) == 2
