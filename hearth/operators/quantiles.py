@@ -30,22 +30,21 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     # Middle ranks are at q = 0.5; widen by two rank errors on either side.
     margin = 2.0 / accuracy
-    stats = vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"),
-        F.avg("_v").alias("mean"),
+    bracket = vals.groupBy(*keys).agg(
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
                             accuracy).alias("_br"))
-    stats = stats.select(*keys, "n", "mean",
-                         F.get("_br", 0).alias("_lo"), F.get("_br", 1).alias("_hi"))
-    joined = vals.join(stats.select(*keys, "_lo", "_hi"), on=keys, how="inner")
+    bracket = bracket.select(*keys, F.get("_br", 0).alias("_lo"), F.get("_br", 1).alias("_hi"))
+    joined = vals.join(bracket, on=keys, how="inner")
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     # Only values strictly inside the bracket are kept; ties at either end
     # are counted, never collected, so a group of equal values stays cheap.
-    picked = joined.groupBy(*keys).agg(
+    # The bracket ends depend only on the group, so they ride as keys.
+    out = joined.groupBy(*keys, "_lo", "_hi").agg(
+        F.count("_v").alias("n"),
+        F.avg("_v").alias("mean"),
         F.count_if(v <= lo).alias("_le_lo"),
         F.count_if(v < hi).alias("_lt_hi"),
         F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("_mid"))
-    out = stats.join(picked, on=keys, how="inner")
 
     def at_rank(rank: Column) -> Column:
         return (F.when(rank <= F.col("_le_lo"), F.col("_lo"))
