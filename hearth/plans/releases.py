@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.numbers import growth, safe_ratio
+from hearth.functions.numbers import growth
 from hearth.operators.forecast import (HORIZON, SEED_LENGTH, fixed_linear_change,
                                        recurse_with_expression)
 from hearth.operators.quantiles import approx_quantiles, exact_median

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 
 import duckdb
 import pandas as pd
@@ -40,7 +39,6 @@ def _norm(v):
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    key = lambda r: tuple((x is None, str(x) if not isinstance(x, (int, float)) else x) for x in r)
     return sorted(rows, key=lambda r: tuple((x is None, repr(type(x)), x if isinstance(x, (int, float)) else str(x)) for x in r))
 
 
