@@ -293,3 +293,8 @@ rec(metro_id, step, hist, price, d, chg) AS (
   FROM rec WHERE step < 12)
 SELECT metro_id, d AS forecast_date, CAST(step AS INTEGER) AS step, chg AS predicted_change,
        price AS predicted_zhvi FROM rec WHERE step >= 1"""
+
+
+SERIES_STATE_SQL = "WITH " + FORECAST_SEED_CTE + """
+SELECT metro_id, list(pct_change ORDER BY date) AS changes, arg_max(zhvi_value, date) AS last_price,
+       max(date) AS last_date FROM seed GROUP BY metro_id"""

@@ -14,6 +14,7 @@ from oracle import assert_same
 CASES = [
     (H.build_training_rows, H.TRAINING_ROWS_SQL),
     (H.build_forecast_seed, H.FORECAST_SEED_SQL),
+    (H.build_series_state, H.SERIES_STATE_SQL),
     (H.naive_forecast_errors, H.NAIVE_FORECAST_ERRORS_SQL),
     (H.naive_errors_by_metro, H.NAIVE_ERRORS_BY_METRO_SQL),
     (H.metro_seasonality_profile, H.METRO_SEASONALITY_PROFILE_SQL),
