@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import exact_dedup, quality, secret_scan, sequences, sharding, token_files
+from hearth.llm import exact_dedup, language, near_dedup, quality, secret_scan, sequences, sharding, token_files, warc
 from hearth.llm.token_ids import default_tokenizer
 from hearth.sources.tables import read_table
 
@@ -68,3 +68,34 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with equal text."""
     return exact_dedup.equal_texts(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a quarter of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.fit(docs.where("not held_out").select("text", "lang", "doc_id"), F.col("doc_id"))
+    return language.predict(docs.select("doc_id", "held_out", "text"), model)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a web-archive record, written and read back."""
+    captures = warc.with_revisits(read_table(spark, data_dir, "pages"))
+    records = warc.read_archives(warc.write_archives(captures)).where("gap IS NULL")
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
+
+    # A stored payload speaks for itself; a revisit has none and is known by its headers.
+    stored_here = F.col("record_type") == "response"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(stored_here, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored_here, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
+        .alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
