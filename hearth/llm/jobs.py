@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import exact_dedup, language, near_dedup, quality, secret_scan, sequences, sharding, token_files, warc
+from hearth.llm import exact_dedup, language, near_dedup, piece_codec, quality, secret_scan, sequences, sharding, token_files, warc
 from hearth.llm.token_ids import default_tokenizer
 from hearth.sources.tables import read_table
 
@@ -99,3 +101,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near-duplicates."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_codec.encoded(docs, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+        (F.crc32(F.col("decoded").cast("binary")) == F.col("text_crc32")).alias("round_trip"))
