@@ -8,16 +8,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month columns of the wide releases: "m_" followed by the month-end date.
-MONTH_COLUMN = re.compile(r"^m_(\d{4})_(\d{2})_(\d{2})$")
+# Month columns of the wide releases: "m_" and the month-end date, or in raw downloads the plain date.
+MONTH_COLUMN = re.compile(r"^(?:m_(\d{4})_(\d{2})_(\d{2})|(\d{4})-(\d{2})-(\d{2}))$")
 
 
 def month_column_date(name: str) -> datetime.date:
-    """The month-end date a wide-file column stands for (``m_2024_02_29``)."""
+    """The month-end date a wide-file column stands for (``m_2024_02_29`` or ``2024-02-29``)."""
     match = MONTH_COLUMN.match(name)
     if not match:
         raise ValueError(f"not a month column: {name!r}")
-    return datetime.date(int(match.group(1)), int(match.group(2)), int(match.group(3)))
+    return datetime.date(*(int(part) for part in match.groups() if part))
 
 
 def month_end(col: Column) -> Column:

@@ -24,7 +24,8 @@ BRACKET_ACCURACY = 100_000
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str,
                  accuracy: int = BRACKET_ACCURACY) -> DataFrame:
-    """keys..., n (non-NULL values), median (mean of the two middle values
+    """For groups as few as states and months, however many rows they have:
+    keys..., n (non-NULL values), median (mean of the two middle values
     for an even n), mean. NULL values are ignored."""
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
@@ -34,7 +35,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
                             accuracy).alias("_br"))
     bracket = bracket.select(*keys, F.get("_br", 0).alias("_lo"), F.get("_br", 1).alias("_hi"))
-    joined = vals.join(bracket, on=keys, how="inner")
+    # One row for each group, against all values on the other side.
+    joined = vals.join(F.broadcast(bracket), on=keys, how="inner")
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
     # Only values strictly inside the bracket are kept; ties at either end
     # are counted, never collected, so a group of equal values stays cheap.

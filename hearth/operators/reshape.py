@@ -29,13 +29,11 @@ def distinct_regions(wide: DataFrame, keep: Sequence[str] = ("RegionID",)) -> Da
     """One row per region: the ``keep`` id columns plus ``vals``, the
     month cells in column order with NaN turned into NULL.
 
-    Rows equal in RegionID are exact copies, so removing duplicate
-    (ids, vals) rows leaves one row per region. ``distinct`` is a hash
-    aggregate with a map-side partial step, so copies collapse before they
-    are shuffled.
+    Rows equal in RegionID are exact copies, so any one of them stands for
+    the region, and copies collapse in each task before they are shuffled.
     """
     vals = F.array(*[nan_to_null(F.col(name)) for name, _ in month_columns(wide)])
-    return wide.select(*keep, vals.alias("vals")).distinct()
+    return wide.select(*keep, vals.alias("vals")).dropDuplicates(["RegionID"])
 
 
 def with_series(regions: DataFrame, dates: Column, vals: str = "vals") -> DataFrame:

@@ -61,19 +61,22 @@ dn AS (SELECT cbsa, census_name,
 CENSUS_DERIVED_NAMES_SQL = "WITH " + DERIVED_NAMES_CTE + "SELECT cbsa, census_name, derived_name FROM dn"
 
 
-def _candidate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _candidate_matches(spark: SparkSession, data_dir: str, dim: DataFrame | None = None) -> DataFrame:
     names = metro_names(spark, data_dir).where(F.col("derived_name").isNotNull())
-    dim = roster(spark, data_dir).select("metro_id", F.col("zillow_region_name").alias("derived_name"))
-    return dim.join(names, "derived_name", "inner").select(
+    dim = dim if dim is not None else roster(spark, data_dir)
+    metros = dim.select("metro_id", F.col("zillow_region_name").alias("derived_name"))
+    return metros.join(names, "derived_name", "inner").select(
         "metro_id", "cbsa", "census_name", "derived_name")
 
 
-def match_census_metros(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Census metro areas matched to roster metros by derived name.
+def match_census_metros(spark: SparkSession, data_dir: str, strict: bool = False,
+                        dim: DataFrame | None = None) -> DataFrame:
+    """Census metro areas matched by derived name to the metros of ``dim``,
+    the data folder's roster where none is given.
 
     A metro matched by two census rows is an error: it is reported and
     the result is empty (``strict`` raises instead)."""
-    matches = _candidate_matches(spark, data_dir)
+    matches = _candidate_matches(spark, data_dir, dim)
     twice = matches.groupBy("metro_id").count().where(F.col("count") > 1).select("metro_id")
     if report_keys(twice, "metros matched by more than one census area"):
         if strict:
@@ -204,18 +207,18 @@ SELECT ap.CBSA AS cbsa, CAST(ap.year AS INTEGER) AS year, ap.pop AS area_populat
 FROM ap LEFT JOIN cs ON ap.CBSA = cs.CBSA AND ap.year = cs.year"""
 
 
-def matched_census_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_census_rows(spark: SparkSession, data_dir: str, dim: DataFrame | None = None) -> DataFrame:
     """metro_id plus the whole matched metro census row; raises when a
     metro matched more than one census area, before anything is written."""
-    matches = match_census_metros(spark, data_dir, strict=True)
+    matches = match_census_metros(spark, data_dir, strict=True, dim=dim)
     rows = census(spark, data_dir).where(F.col("LSAD") == METRO_LSAD).distinct()
     return matches.select("metro_id", F.col("cbsa").alias("CBSA"), F.col("census_name").alias("NAME")) \
         .join(rows, ["CBSA", "NAME"], "inner")
 
 
-def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_population(spark: SparkSession, data_dir: str, dim: DataFrame | None = None) -> DataFrame:
     """The yearly population fact of matched metros."""
-    panel = _population_panel(matched_census_rows(spark, data_dir), ["metro_id"])
+    panel = _population_panel(matched_census_rows(spark, data_dir, dim), ["metro_id"])
     return panel.select("metro_id", "year", "population", "net_migration")
 
 
@@ -235,7 +238,7 @@ def backfill_cbsa_codes(spark: SparkSession, data_dir: str, dim: DataFrame | Non
     Unmatched metros keep their code; a stale code of a matched metro is
     overwritten. Applying it to its own output gives the same rows."""
     dim = dim if dim is not None else roster(spark, data_dir)
-    matches = match_census_metros(spark, data_dir, strict=True).select(
+    matches = match_census_metros(spark, data_dir, strict=True, dim=dim).select(
         "metro_id", F.col("cbsa").alias("_new"))
     out = dim.join(matches, "metro_id", "left")
     return out.select("metro_id", "zillow_region_name",

@@ -319,7 +319,8 @@ def price_to_rent_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     r_offsets = F.array(*[F.lit((d.year * 12 + d.month) - (first.year * 12 + first.month))
                           for d in r_months])
     r_dates = month_dates(rw)
-    joined = home.join(rent, "RegionID", "inner")
+    # Spark takes packed series for much smaller than they are, so neither side may be broadcast.
+    joined = home.join(rent.hint("merge"), "RegionID", "inner")
     pairs = F.transform(F.col("r"), lambda v, i: F.struct(
         F.get(r_dates, i).alias("date"),
         F.get(F.col("h"), F.get(r_offsets, i)).alias("zhvi_value"),
@@ -361,9 +362,10 @@ FROM rp GROUP BY date"""
 
 
 def _copies(wide: DataFrame, file: str) -> DataFrame:
-    # Two independent 64- and 32-bit row hashes stand for the whole row, so
-    # only (RegionID, hashes) are shuffled, never the month cells.
-    row_hash = F.struct(F.xxhash64(*wide.columns).alias("a"), F.hash(*wide.columns).alias("b"))
+    # Two 64-bit hashes stand for the whole row, so that the month cells are
+    # never shuffled. Hashes pass over NULLs, so one of them is of where these are.
+    row_hash = F.struct(F.xxhash64(*wide.columns).alias("values"),
+                        F.xxhash64(*[F.col(c).isNull() for c in wide.columns]).alias("nulls"))
     per_id = wide.groupBy("RegionID").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct(row_hash).alias("_variants"))
     per_id = per_id.where(F.col("copies") > 1)
@@ -405,14 +407,18 @@ def rent_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     home = home_values(spark, data_dir).select("RegionID", F.col("RegionName").alias("home_name")).distinct()
     rent = rents(spark, data_dir).select("RegionID", F.col("RegionName").alias("rent_name")).distinct()
     both = home.join(rent, "RegionID").where(F.col("home_name") != F.col("rent_name"))
-    loose = F.lower(F.trim(F.col("home_name"))) == F.lower(F.trim(F.col("rent_name")))
+    def plain(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+    loose = plain("home_name") == plain("rent_name")
     return both.select("RegionID", "home_name", "rent_name", loose.alias("loose_match"))
 
 
-RENT_NAME_MISMATCHES_SQL = """
+RENT_NAME_MISMATCHES_SQL = r"""
 WITH h AS (SELECT DISTINCT RegionID, RegionName AS home_name FROM home_value_wide),
 r AS (SELECT DISTINCT RegionID, RegionName AS rent_name FROM rent_wide)
-SELECT RegionID, home_name, rent_name, lower(trim(home_name)) = lower(trim(rent_name)) AS loose_match
+SELECT RegionID, home_name, rent_name, lower(regexp_replace(home_name, '^\s+|\s+$', '', 'g'))
+         = lower(regexp_replace(rent_name, '^\s+|\s+$', '', 'g')) AS loose_match
 FROM h JOIN r USING (RegionID) WHERE home_name <> rent_name"""
 
 
@@ -529,7 +535,8 @@ def price_rent_growth_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     r_offsets = F.array(*[F.lit((d.year * 12 + d.month) - (first.year * 12 + first.month))
                           for _, d in month_columns(rw)])
     r_dates = month_dates(rw)
-    joined = home.join(rent, "RegionID", "inner")
+    # Spark takes packed series for much smaller than they are, so neither side may be broadcast.
+    joined = home.join(rent.hint("merge"), "RegionID", "inner")
     h, r = F.col("h"), F.col("r")
     rows = F.transform(r, lambda v, i: F.struct(
         F.get(r_dates, i).alias("date"),

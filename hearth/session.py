@@ -38,10 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
     (local runs and tests) does it create a private folder and register it,
-    so a cluster setting is never overridden.
+    so a cluster setting is never overridden. On a cluster it must be set:
+    executors don't see the folders of the machine that starts the job.
     """
     current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="hearth-ckpt-")
         spark.conf.set(CHECKPOINT_DIR_KEY, current)
     spark.sparkContext.setCheckpointDir(current)

@@ -49,12 +49,16 @@ def _header(spark: SparkSession, path: str, fmt: str) -> list[str]:
 
 def read_wide(spark: SparkSession, path: str, fmt: str = "parquet",
               encoding: str = "UTF-8") -> DataFrame:
-    """Reads a wide release with an explicit schema built from its header."""
+    """Reads a wide release with an explicit schema built from its header.
+
+    Month columns come out named ``m_yyyy_MM_dd``, also where the file, like
+    a raw download, has plain dates."""
     schema = wide_schema(_header(spark, path, fmt))
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("encoding", encoding).option("mode", "FAILFAST")
-    return reader.load(path)
+    months = [f"m_{month_column_date(name):%Y_%m_%d}" for name in schema.names[5:]]
+    return reader.load(path).toDF(*schema.names[:5], *months)
 
 
 def month_columns(df: DataFrame) -> list[tuple[str, datetime.date]]:

@@ -95,14 +95,12 @@ def _write_batch_once(batch: DataFrame, sink: str, batch_id: int) -> None:
 
 def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """Rows of every committed batch, with its id as ``batch``."""
-    parts = [spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(b).cast("long"))
-             for b, path in sorted(_committed_batches(spark, sink).items())]
-    if not parts:
+    paths = list(_committed_batches(spark, sink).values())
+    if not paths:
         return spark.createDataFrame([], _with_batch(schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One scan, however many batches there are.
+    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/attempt=", 1).cast("long")
+    return spark.read.schema(schema).parquet(*paths).select("*", batch.alias("batch"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -233,9 +231,10 @@ def run_history_changes(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def read_history_changes(spark: SparkSession, sink: str) -> DataFrame:
     """The latest version of every series' change list."""
-    try:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         events = spark.read.schema(CHANGE_EVENTS_SCHEMA).parquet(sink)
-    except Exception:
+    else:  # the stream has not written yet
         events = spark.createDataFrame([], CHANGE_EVENTS_SCHEMA)
     w = Window.partitionBy("metro_id", "home_type")
     latest = events.withColumn("_latest", F.max("version").over(w)).where(
