@@ -27,6 +27,8 @@ WHITE_SPACE = b"\t\n\x0b\x0c\r "
 COLLAPSE_BYTES = 64 << 20
 #: Bytes of text in a bucket, beyond which it is split.
 BUCKET_BYTES = 32 << 20
+#: Compressed bytes of text that a task reads back, about.
+READ_BYTES = 8 << 20
 #: Bits by which the directory can grow.
 MOST_BITS = 12
 
@@ -103,7 +105,7 @@ def directory(sizes: dict[int, int], bucket_bytes: int = BUCKET_BYTES, most_bits
     return buckets
 
 
-def _bodies(entries: DataFrame, folder: str) -> DataFrame:
+def _bodies(entries: DataFrame, folder: str, tasks: int) -> DataFrame:
     """Reads the texts of entries from their segments, each file in order."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, name, segment = pa.Codec("zstd"), None, None
@@ -126,7 +128,7 @@ def _bodies(entries: DataFrame, folder: str) -> DataFrame:
         if segment:
             segment.close()
 
-    ordered = entries.repartition("file").sortWithinPartitions("file", "at")
+    ordered = entries.repartition(tasks, "file").sortWithinPartitions("file", "at")
     return ordered.mapInArrow(fetch, "file string, at long, size long, key long, bucket int, body binary")
 
 
@@ -163,7 +165,9 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     buckets = directory({r.p: r.b for r in sizes})
     owned = chained.withColumn("bucket", F.get(F.lit(buckets), prefix.cast("int"))).select(
         "file", "at", "size", "key", "bucket")
-    links = (_bodies(owned, folder).repartition("bucket").sortWithinPartitions("bucket", "key")
+    # By the size of the texts to read, not of the entries that name them.
+    readers = 1 + sum(r.b for r in sizes) // READ_BYTES
+    links = (_bodies(owned, folder, readers).repartition("bucket").sortWithinPartitions("bucket", "key")
              .mapInArrow(_chains, "file string, at long, link int"))
     # Texts whose key is theirs alone have no chain.
     entries = stored(index.join(links, ["file", "at"], "left").withColumn("link", F.coalesce("link", F.lit(0))),

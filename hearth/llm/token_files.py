@@ -108,6 +108,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         ], names=["doc_id", "start", "n_tokens", "ids"])
                         start += ids
 
-    # One file, one task: files are few, large and of like size.
-    spread = files.repartition(F.col("name"))
+    # A task for each file: the list is short, but what it names is large.
+    spread = files.repartition(max(1, files.count()), "name")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

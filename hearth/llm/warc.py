@@ -253,4 +253,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return archives.repartition("name").mapInArrow(read, _READ)
+    # A task for each archive: the list is short, but what it names is large.
+    return archives.repartition(max(1, archives.count()), "name").mapInArrow(read, _READ)
