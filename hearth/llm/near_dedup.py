@@ -89,9 +89,22 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 def connected(links: DataFrame) -> DataFrame:
     """``id, root``: the smallest id that each linked id is connected with.
 
-    Each pass takes over the smallest root among neighbours and then the
-    root's own root, so its reach grows by more than a step each time.
+    Every id first hooks on to its smallest neighbour. What links are then
+    left between different hooks are few, and only these are followed on.
     """
+    links = stored(links, "links")
+    hooks = stored(links.union(links.select("b", "a")).groupBy(F.col("a").alias("id")).agg(
+        F.least(F.min("b"), F.col("id")).alias("root")), "hooks")
+    ends = links.join(hooks.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
+        hooks.select(F.col("id").alias("b"), F.col("root").alias("y")), "b")
+    tops = _followed(ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
+    return hooks.join(tops.select(F.col("id").alias("root"), F.col("root").alias("top")), "root", "left").select(
+        "id", F.coalesce("top", "root").alias("root"))
+
+
+def _followed(links: DataFrame) -> DataFrame:
+    """``id, root`` as in ``connected``. Each pass takes over the smallest root
+    among neighbours and then the root's own root, so that its reach doubles."""
     both = stored(links.union(links.select("b", "a")), "links")
     roots = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")), "roots")
     while True:
