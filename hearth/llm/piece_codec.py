@@ -33,6 +33,10 @@ REMEMBERED = 1_000_000
 INDEXED_CHARS = 1 << 20
 #: A word with the spaces before it; no piece goes beyond one.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Characters of each word that are followed together with those of all others.
+TOGETHER = 64
+#: What stands for the last piece where a word begins, and where no path has led; -1 is a character without a piece.
+_BEGIN, _UNREACHED = -2, -3
 #: Characters that one 64-bit key holds.
 _PACKED = 4
 
@@ -49,10 +53,10 @@ class PieceCodec:
         self._scores = {self.pieces[i]: sp.get_score(i) for i in ids
                         if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))}
         self._ids = {piece: i for i, piece in enumerate(self.pieces)}
-        self._byte_ids = [self._ids[f"<0x{b:02X}>"] for b in range(256)]
+        self._byte_ids = np.array([self._ids[f"<0x{b:02X}>"] for b in range(256)])
         self._bytes = [b"" if sp.is_control(i) or sp.is_unknown(i) else self.pieces[i].replace(SPACE, " ").encode()
                        for i in ids]
-        for b, i in enumerate(self._byte_ids):
+        for b, i in enumerate(self._byte_ids.tolist()):
             self._bytes[i] = bytes([b])
         # A piece that merging its own text doesn't give can't be in any result.
         usable = [p for p in self._scores if self.merged(p) == (p,)]
@@ -88,9 +92,8 @@ class PieceCodec:
         return [text[:, i] << np.uint64(48) | text[:, i + 1] << np.uint64(32) | text[:, i + 2] << np.uint64(16)
                 | text[:, i + 3] for i in range(0, text.shape[1], _PACKED)]
 
-    def _edges(self, words: list[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``start, end, piece`` of all occurrences in the joined words, by start."""
-        chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    def _edges(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``start, end, piece`` of all occurrences in ``chars``, where words end at ``ends``; -1 is no piece."""
         text = self._codes[chars]
         text[text == 0] = self._other
         text[ends] = 0  # no piece holds it
@@ -122,8 +125,7 @@ class PieceCodec:
         start, stop, piece = (np.concatenate(x) for x in (
             (start, unknown), (start + self._lengths[piece], unknown + 1),
             (self._usable[piece], np.full(len(unknown), -1))))
-        order = np.argsort(start, kind="stable")
-        return start[order], stop[order], piece[order]
+        return start, stop, piece
 
     def _may_follow(self, a: int, b: int) -> bool:
         known = self._follows.get((a, b))
@@ -132,23 +134,62 @@ class PieceCodec:
             known = self._follows[a, b] = self.merged(one + two) == (one, two)
         return known
 
+    def _all_may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        allowed = (before < 0) | (piece < 0)
+        asked = np.flatnonzero(~allowed)
+        pairs, which = np.unique(before[asked] << 32 | piece[asked], return_inverse=True)
+        answers = [self._may_follow(*pair) for pair in zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())]
+        allowed[asked] = np.array(answers, bool)[which]
+        return allowed
+
+    def _relaxed(self, begins: np.ndarray, edges: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """For every place, the last piece of the path to it and where that piece starts.
+
+        All words are followed at once, one character after the other. What
+        lies beyond a word's first TOGETHER characters is followed by itself.
+        """
+        last, came = np.full(begins[-1], _UNREACHED), np.zeros(begins[-1], np.int64)
+        last[begins[:-1]] = _BEGIN
+        within = np.arange(begins[-1]) - np.repeat(begins[:-1], np.diff(begins))
+        depth = np.minimum(within[edges[0]], TOGETHER).astype(np.uint16)
+        order = np.argsort(depth, kind="stable")
+        start, end, piece = (x[order] for x in edges)
+        steps = np.searchsorted(depth[order], np.arange(TOGETHER + 1))
+        for i, j in pairwise(steps.tolist()):
+            before = last[start[i:j]]
+            some = i + np.flatnonzero(before != _UNREACHED)
+            some = some[self._all_may_follow(last[start[some]], piece[some])]
+            last[end[some]], came[end[some]] = piece[some], start[some]
+        if steps[-1] < len(start):
+            rest = steps[-1] + np.argsort(start[steps[-1]:], kind="stable")
+            lasts, cames = last.tolist(), came.tolist()
+            for a, b, p in zip(start[rest].tolist(), end[rest].tolist(), piece[rest].tolist()):
+                before = lasts[a]
+                if before != _UNREACHED and (before < 0 or p < 0 or self._may_follow(before, p)):
+                    lasts[b], cames[b] = p, a
+            last, came = np.array(lasts), np.array(cames)
+        return last, came
+
     def _learn(self, words: list[str]) -> None:
-        begins = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
-        came: list[tuple[int, int] | None] = [None] * begins[-1]  # place -> the last piece of its path, and its start
-        for at in begins[:-1]:
-            came[at] = (-2, at)
-        for start, end, piece in zip(*(x.tolist() for x in self._edges(words, np.array(begins[1:]) - 1))):
-            before = came[start]
-            if before is not None and (before[0] < 0 or piece < 0 or self._may_follow(before[0], piece)):
-                came[end] = (piece, start)
-        for word, begin, after in zip(words, begins, begins[1:]):
-            ids, at = [], after - 1
-            while at > begin:
-                piece, start = came[at]
-                ids += [piece] if piece >= 0 else [
-                    self._byte_ids[b] for b in reversed(word[start - begin].encode("utf-8", "replace"))]
-                at = start
-            self._words[word] = np.array(ids[::-1], "<u4").tobytes()
+        chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
+        last, came = self._relaxed(begins, self._edges(chars, begins[1:] - 1))
+        on_path, at = np.zeros(len(chars), bool), begins[1:] - 1
+        while len(at := at[last[at] != _BEGIN]):
+            on_path[at] = True
+            at = came[at]
+        ends = np.flatnonzero(on_path)
+        ids, unknown = last[ends], last[ends] < 0
+        # A character without a piece is written as its bytes.
+        char = chars[ends - 1]
+        char = np.where((char >= 0xD800) & (char < 0xE000), ord("?"), char).astype("<u4")
+        sizes = np.where(unknown, 1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000), 1)
+        ids = np.repeat(ids, sizes)
+        data = np.frombuffer(char[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        ids[np.repeat(unknown, sizes)] = self._byte_ids[data]
+        packed = ids.astype("<u4").tobytes()
+        bounds = 4 * np.append(0, np.cumsum(sizes))[np.searchsorted(ends, begins)]
+        self._words.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers; none for no text."""
