@@ -137,8 +137,12 @@ class Warehouse:
         if existing:
             log.warning("%s already has %d rows", table, existing)
             return 0
-        df = build()
-        if validate is not None:
-            validate(df)
-        self.write_snapshot(table, df)
+        # Computed once, for all checks and the write.
+        df = build().persist()
+        try:
+            if validate is not None:
+                validate(df)
+            self.write_snapshot(table, df)
+        finally:
+            df.unpersist()
         return self.row_count(table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -52,10 +51,11 @@ CHANGE_EVENTS_SCHEMA = T.StructType([
     T.StructField("pct_change", T.DoubleType(), True),
 ])
 
-# Per-series state of the change stream: its rows so far, as JSON, and
-# the version of the last emitted change list.
+# Per-series state of the change stream: its prices so far by date, and
+# how often it was revised.
 CHANGE_STATE_SCHEMA = T.StructType([
-    T.StructField("rows", T.StringType(), True),
+    T.StructField("dates", T.ArrayType(T.DateType()), True),
+    T.StructField("prices", T.ArrayType(T.DoubleType()), True),
     T.StructField("version", T.LongType(), True),
 ])
 
@@ -178,49 +178,42 @@ def read_series_state(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---- month-over-month changes with late rows ----------------------------------
 
-def _changes_of(rows: list[list]) -> list[tuple]:
-    """(date, prev_date, pct_change) of a series' valid changes."""
-    rows = sorted(rows, key=lambda r: r[0])
-    out = []
-    for (pd_, pv), (d, v) in zip(rows, rows[1:]):
-        if v is not None and pv is not None and pv != 0:
-            out.append((d, pd_, v / pv - 1))
-    return out
+def _changes_of(prices: pd.Series) -> pd.DataFrame:
+    """prev_date and pct_change at every date of a series sorted by date."""
+    before = prices.shift()
+    return pd.DataFrame({"prev_date": prices.index.to_series().shift(),
+                         "pct_change": prices / before.where(before != 0) - 1})
 
 
 def _update_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merges a series' new rows into its state and emits its whole,
-    revised change list under the next version."""
-    metro_id, home_type = key
-    stored, version = ([], 0)
-    if state.exists:
-        raw, version = state.get
-        stored = json.loads(raw)
-    by_date = {r[0]: r[1] for r in stored}
-    for pdf in batches:
-        for d, v in zip(pdf["date"], pdf["zhvi_value"]):
-            value = None if v is None or pd.isna(v) else float(v)
-            by_date[pd.Timestamp(d).date().isoformat()] = value
-    version += 1
-    merged = sorted(by_date.items())
-    state.update((json.dumps(merged), version))
-    changes = _changes_of([[d, v] for d, v in merged])
-    # A series without valid changes emits one empty marker row, so that
-    # its earlier emissions are superseded.
-    records = [(metro_id, home_type, version, pd.Timestamp(d).date(), pd.Timestamp(p).date(), c)
-               for d, p, c in changes] or [(metro_id, home_type, version, None, None, None)]
-    yield pd.DataFrame.from_records(records, columns=[f.name for f in CHANGE_EVENTS_SCHEMA.fields])
+    """Merges a series' new rows into its state and emits the changes that
+    are new or revised. A change that no longer holds is emitted as NULL."""
+    dates, prices, version = state.get if state.exists else ([], [], 0)
+    known = pd.Series(list(prices), index=pd.DatetimeIndex(list(dates)), dtype=float)
+    arrived = [pd.Series(pdf["zhvi_value"].to_numpy(float), index=pd.DatetimeIndex(pdf["date"])) for pdf in batches]
+    merged = pd.concat([known, *arrived])
+    merged = merged[merged.index.notna() & ~merged.index.duplicated(keep="last")].sort_index()
+    state.update((list(merged.index.date), [None if pd.isna(v) else v for v in merged.tolist()], version + 1))
+
+    now = _changes_of(merged)
+    then = _changes_of(known).reindex(now.index)
+    same = (now["pct_change"] == then["pct_change"]) & (now["prev_date"] == then["prev_date"])
+    revised = now[~same & (now["pct_change"].notna() | then["pct_change"].notna())]
+    yield pd.DataFrame({"metro_id": key[0], "home_type": key[1], "version": version + 1,
+                        "date": revised.index.date, "prev_date": revised["prev_date"].dt.date.to_numpy(),
+                        "pct_change": revised["pct_change"].to_numpy()})
 
 
 def run_history_changes(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         max_files: int | None = None) -> None:
     """Streams fact rows into month-over-month changes per series.
 
-    Each series keeps its rows in state (one series is at most a few
-    hundred months); when a batch touches it, its change list is rebuilt
-    and emitted as a new version, so a late row placed between two
-    earlier ones revises its successor's change. The file sink commits
-    each batch exactly once."""
+    Each series keeps its prices in state (one series is at most a few
+    hundred months). A batch emits only the changes it adds or revises, so
+    a late row placed between two earlier ones also emits its successor's
+    change again, under a higher version. Rows without a date have no place
+    in a series and are left out. The file sink commits each batch exactly
+    once."""
     ship_package(spark)
     rows = _stream(spark, source, HISTORY_SCHEMA, max_files)
     events = rows.groupBy("metro_id", "home_type").applyInPandasWithState(
@@ -230,17 +223,15 @@ def run_history_changes(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def read_history_changes(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest version of every series' change list."""
+    """The latest version of every change, without those that no longer hold."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         events = spark.read.schema(CHANGE_EVENTS_SCHEMA).parquet(sink)
     else:  # the stream has not written yet
         events = spark.createDataFrame([], CHANGE_EVENTS_SCHEMA)
-    w = Window.partitionBy("metro_id", "home_type")
-    latest = events.withColumn("_latest", F.max("version").over(w)).where(
-        F.col("version") == F.col("_latest"))
-    return latest.where(F.col("date").isNotNull()).select(
-        "metro_id", "home_type", "date", "prev_date", "pct_change")
+    latest = events.groupBy("metro_id", "home_type", "date").agg(
+        F.max_by(F.struct("prev_date", "pct_change"), "version").alias("change"))
+    return latest.select("metro_id", "home_type", "date", "change.*").where("pct_change IS NOT NULL")
 
 
 # ---- jobs over a data folder ---------------------------------------------------
