@@ -157,6 +157,18 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((one == two).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.04
 
 
+def test_pieces_of_very_long_words_equal_the_library():
+    import sentencepiece
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    # Made-up words, longer than what is followed together with other words.
+    texts = ["x" * 65 + "ing" * 40, "漢字仮名交じり文" * 50 + "😀é€", "a" * 500 + " b", "short", "", None]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        found = piece_codec.PieceCodec(f.read()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t or "") for t in texts]
+
+
 def test_pieces_equal_the_library(odd_docs):
     import sentencepiece
 
