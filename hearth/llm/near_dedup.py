@@ -2,11 +2,12 @@
 
 Texts of one shingle set are one from the start. Signatures are cut into
 bands, and texts that agree in a band meet in its bucket. A bucket is never
-expanded into all pairs: each member is compared with the bucket's leader
-and with its neighbour in a random order that differs from band to band, so
-that a text meets many others over all bands while work stays in proportion
-to the members. Comparisons count common shingles exactly. Classes are the
-connected texts.
+expanded into all pairs: each member is first compared with the bucket's
+leader and with its neighbour in a random order that differs from band to
+band, which connects most of what is similar. Where a bucket then still
+holds several classes, its members are joined on their rarest shingles, so
+that no similar pair of a bucket is left out. Comparisons count common
+shingles exactly. Classes are the connected texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.llm.set_join import joining_pairs
 from hearth.llm.shared import stored, with_package
 from hearth.llm.shingles import mixed, shingle_sets, signatures
 
@@ -27,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Members of a bucket that are ordered together, about.
 MEMBERS_TOGETHER = 1000
+#: Bytes of shingles in a part of a bucket, about; a task joins two parts at a time.
+PART_BYTES = 4 << 20
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` to compare, of ``id, bands``; at most two for each text and band."""
+    """Distinct pairs ``a < b`` to compare first, of ``id, bands``; at most two for each text and band."""
     members = sets.select("id", F.explode("bands").alias("bucket")).withColumn("turn", F.xxhash64("id", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min_by("id", "turn").alias("leader"), F.count(F.lit(1)).alias("n"))
     met = members.join(buckets.where("n > 1"), "bucket")
@@ -86,6 +90,33 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
     return two.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def remaining_links(heads: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``a < b`` between the roots of texts that are similar and share a bucket.
+
+    ``heads`` has ``id, root, bands, bytes``, the last being the size of a
+    text's shingles, and ``sets`` has ``id, shingles``.
+    """
+    def join(members: pa.Table) -> pa.Table:
+        roots = members.column("root").to_numpy()
+        found = joining_pairs([np.frombuffer(v.as_buffer(), np.uint32) for v in members.column("shingles")],
+                              roots, similarity)
+        ends = np.sort(roots[np.array(found, np.int64).reshape(-1, 2)], axis=1)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    members = heads.select("id", "root", "bytes", F.explode("bands").alias("bucket"))
+    # In a bucket of three, leader and neighbour are all there is to compare with.
+    mixed = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("least"), F.max("root").alias("most"),
+        F.ceil(F.sum("bytes") / PART_BYTES).alias("parts")).where("n > 3 AND least < most").select("bucket", "parts")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    tiles = members.join(mixed, "bucket").select(
+        "bucket", "id", "root", "parts", part.alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")).where(
+        "parts = 1 OR part != other").select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root")
+    return tiles.join(sets, "id").groupBy("bucket", "low", "high").applyInArrow(join, "a long, b long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id, root``: the smallest id that each linked id is connected with.
 
@@ -126,18 +157,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     text without words is a class of its own. Rows with a NULL doc_id have
     a NULL class. An empty table has no rows.
     """
-    sketched = stored(sketches(docs), "sketches")
+    sketched = stored(sketches(docs).withColumn("bytes", F.octet_length("shingles")), "sketches")
     # Copies of one set are compared once, under their smallest doc_id.
     heads = stored(sketched.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "heads")
+        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"),
+        F.any_value("bytes").alias("bytes")), "heads")
     sets = sketched.select(F.col("doc_id").alias("id"), "same", "shingles").join(
         heads.select("same", "id"), ["same", "id"], "left_semi").dropDuplicates(["id"])
     pairs = stored(candidate_pairs(heads), "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = stored(sets.join(asked, "id", "left_semi").select("id", "shingles"), "compared-sets")
     roots = connected(similar_pairs(pairs, wanted, similarity))
-    classes = heads.select("same", "id").join(roots, "id", "left").select(
-        "same", F.coalesce("root", "id").alias("root"))
+    rooted = stored(heads.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "rooted")
+    tops = connected(remaining_links(rooted, wanted, similarity)).select(F.col("id").alias("root"), F.col("root").alias("top"))
+    classes = rooted.select("same", "root").join(tops, "root", "left").select(
+        "same", F.coalesce("top", "root").alias("root"))
     placed = sketched.select("doc_id", "same").join(classes, "same", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("class_id"))
     sizes = placed.groupBy(F.col("class_id").alias("_class")).agg(F.count(F.lit(1)).alias("class_size"))

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearth.llm import (exact_dedup, language, near_dedup, piece_codec, quality, secret_scan, sequences, sharding,
-                        shingles, token_files, token_ids, trigrams, warc, word_packing)
+from hearth.llm import (exact_dedup, language, near_dedup, piece_codec, quality, secret_scan, sequences, set_join,
+                        sharding, shingles, token_files, token_ids, trigrams, warc, word_packing)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the old house by the river was sold in spring and nobody knew who had bought it or why"
@@ -150,6 +150,39 @@ def test_near_duplicates(odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_within_a_large_template(spark):
+    # Made-up texts: 1,500 share a long template and are 0.79 similar; every 30th has a copy at 0.82.
+    template = " ".join(f"t{i}" for i in range(304))
+    rows = []
+    for i in range(1500):
+        own = [f"w{i}x{k}" for k in range(40)]
+        rows.append((i, f"{template} {' '.join(own)}"))
+        if i % 30 == 0:
+            rows.append((10_000 + i, f"{template} {' '.join(own[:6] + [f'v{i}x{k}' for k in range(34)])}"))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 10_000 for i, _ in rows}
+
+
+def test_set_join_equals_brute_force():
+    random = np.random.default_rng(11)
+    for similarity in (0.5, 0.8):
+        base = random.choice(5000, 60, replace=False)
+        sets = [np.union1d(random.choice(base, random.integers(40, 60), replace=False),
+                           random.integers(5000, 9000, random.integers(0, 12))).astype(np.uint32) for _ in range(150)]
+        given = np.where(np.arange(150) < 20, 0, np.arange(150))
+
+        def joined(pairs):
+            group = given.copy()
+            for a, b in pairs:
+                group[group == max(group[a], group[b])] = min(group[a], group[b])
+            return group.tolist()
+
+        every = [(a, b) for b in range(150) for a in range(b)
+                 if (n := len(np.intersect1d(sets[a], sets[b]))) >= similarity * (len(sets[a]) + len(sets[b]) - n)]
+        pairs = set_join.joining_pairs(sets, given, similarity)
+        assert set(map(lambda p: tuple(sorted(p)), pairs)) <= set(every) and joined(pairs) == joined(every)
+
+
 def test_signatures_estimate_weighted_similarity():
     elements, random = np.arange(60, dtype=np.uint32), np.random.default_rng(5)
     a, b = random.random(60) * 3 + 0.1, random.random(60) * 3 + 0.1
