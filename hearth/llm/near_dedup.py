@@ -153,26 +153,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """``doc_id, class_id, class_size`` for every row of ``docs``.
 
     Texts are linked when their sets of five-word shingles have at least
-    this Jaccard similarity; class_id is the smallest doc_id of a class. A
-    text without words is a class of its own. Rows with a NULL doc_id have
-    a NULL class. An empty table has no rows.
+    this Jaccard similarity; class_id is the smallest doc_id of a class.
+    Rows that share a doc_id are classed by their own texts. A text without
+    words is a class of its own. Rows with a NULL doc_id have a NULL class.
+    An empty table has no rows.
     """
     sketched = stored(sketches(docs).withColumn("bytes", F.octet_length("shingles")), "sketches")
-    # Copies of one set are compared once, under their smallest doc_id.
+    # Copies of one set are compared once, under a number of their own: different texts may share a doc_id.
     heads = stored(sketched.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"),
-        F.any_value("bytes").alias("bytes")), "heads")
-    sets = sketched.select(F.col("doc_id").alias("id"), "same", "shingles").join(
-        heads.select("same", "id"), ["same", "id"], "left_semi").dropDuplicates(["id"])
+        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("bytes").alias("bytes"),
+        F.count(F.lit(1)).alias("texts")).withColumn("id", F.monotonically_increasing_id()), "heads")
     pairs = stored(candidate_pairs(heads), "pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = stored(sets.join(asked, "id", "left_semi").select("id", "shingles"), "compared-sets")
+    asked = heads.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    sets = sketched.select("same", "doc_id", "shingles").join(asked.select("same", "doc_id", "id"), ["same", "doc_id"])
+    wanted = stored(sets.select("id", "shingles").dropDuplicates(["id"]), "compared-sets")
     roots = connected(similar_pairs(pairs, wanted, similarity))
     rooted = stored(heads.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "rooted")
-    tops = connected(remaining_links(rooted, wanted, similarity)).select(F.col("id").alias("root"), F.col("root").alias("top"))
-    classes = rooted.select("same", "root").join(tops, "root", "left").select(
-        "same", F.coalesce("top", "root").alias("root"))
-    placed = sketched.select("doc_id", "same").join(classes, "same", "left").select(
-        "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("class_id"))
-    sizes = placed.groupBy(F.col("class_id").alias("_class")).agg(F.count(F.lit(1)).alias("class_size"))
-    return placed.join(sizes, F.col("class_id").eqNullSafe(F.col("_class")), "left").drop("_class")
+    tops = connected(remaining_links(rooted, wanted, similarity)).select(
+        F.col("id").alias("root"), F.col("root").alias("top"))
+    found = rooted.join(tops, "root", "left").select("same", "doc_id", "texts", F.coalesce("top", "root").alias("root"))
+    named = found.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("texts").alias("class_size"))
+    classes = found.select("same", "root").join(named, "root").select("same", "class_id", "class_size")
+    worded = sketched.where("same IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "same").join(classes, "same")
+    # Texts without words are classes of their own; rows without a doc_id share the NULL class.
+    rest = sketched.where("same IS NULL OR doc_id IS NULL").select("doc_id")
+    nameless = rest.where("doc_id IS NULL").agg(F.count(F.lit(1)).alias("n"))
+    return worded.select("doc_id", "class_id", "class_size").union(rest.crossJoin(F.broadcast(nameless)).select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.when(F.col("doc_id").isNull(), F.col("n")).otherwise(1)))

@@ -163,6 +163,14 @@ def test_near_duplicates_within_a_large_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i % 10_000 for i, _ in rows}
 
 
+def test_near_duplicates_of_texts_that_share_a_doc_id(spark):
+    other = "quite another text about ships that left the harbour at dawn with all their sails up"
+    rows = [(1, PROSE), (5, PROSE + " then"), (5, other), (7, other), (8, ""), (8, None), (None, PROSE), (None, "")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(1, 1, 2), (5, 1, 2), (5, 5, 2), (7, 5, 2), (8, 8, 1), (8, 8, 1), (None, None, 2), (None, None, 2)])
+
+
 def test_set_join_equals_brute_force():
     random = np.random.default_rng(11)
     for similarity in (0.5, 0.8):
