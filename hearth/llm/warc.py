@@ -1,10 +1,12 @@
 """Web archives: a writer of compressed WARC records and a reader that salvages.
 
-Every record is a gzip member of its own. The reader goes from member to
-member; where one fails its checks (of the compressed data, the header, the
-length or the payload's digest) it searches for the next start of a member,
-or in plain files for the next version line, goes on from there, and logs
-the bytes between as a gap. One broken record so costs only itself.
+The writer makes every record a gzip member of its own; the reader also
+takes members of many records, and plain files. Where a record fails its
+checks (of the header, the length or the payload's digest) the reader goes
+on from the next version line. Where compressed data fails, it keeps the
+records before the fault and goes on from the next start of a member. What
+was passed over is logged as a gap. One broken record so costs only itself,
+and a fault in compressed data what its member holds from there on.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ class BadRecord(ValueError):
     """A record fails a check."""
 
 
+class Unfinished(BadRecord):
+    """The data ends before the record does."""
+
+
 @dataclass
 class Record:
     headers: dict[str, str] = field(default_factory=dict)
@@ -46,13 +52,15 @@ def build_record(headers: dict[str, str], block: bytes) -> bytes:
     return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(data: bytes) -> tuple[Record, int]:
-    """The record that ``data`` begins with and the bytes it takes, after all checks."""
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(b"WARC/1.") or end < 0:
+def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
+    """The record that begins at place ``at`` and the place where it ends, after all checks."""
+    end = data.find(b"\r\n\r\n", at)
+    if not data.startswith(b"WARC/1.", at):
         raise BadRecord("no record header")
+    if end < 0:
+        raise Unfinished("no record header")
     headers = {}
-    for line in data[:end].split(b"\r\n")[1:]:
+    for line in data[at:end].split(b"\r\n")[1:]:
         name, colon, value = line.partition(b":")
         if not colon:
             raise BadRecord("a header line without a colon")
@@ -62,6 +70,8 @@ def parse_record(data: bytes) -> tuple[Record, int]:
         raise BadRecord("no content length")
     block = data[end + 4:end + 4 + int(length)]
     stop = end + 4 + int(length) + 4
+    if stop > len(data):
+        raise Unfinished("the block is not as long as it says")
     if data[stop - 4:stop] != b"\r\n\r\n":
         raise BadRecord("the block is not as long as it says")
     digest = headers.get("warc-block-digest", "")
@@ -90,28 +100,53 @@ class _Window:
         self.data, self.at = self.data[n:], self.at + n
 
 
-def _member(window: _Window) -> tuple[bytes, int]:
-    """The first member's content and its compressed size."""
+def _member(window: _Window) -> tuple[bytes, int, str]:
+    """The first member's content, its compressed size, and what is wrong with it.
+
+    Of a broken member the content is what comes before the fault, and the
+    size is 0, for its end is not known.
+    """
     unzip, parts, fed = zlib.decompressobj(wbits=31), [], 0
-    try:
-        while not unzip.eof:
-            if fed == len(window.data) and not window.more():
-                raise BadRecord("the member has no end")
-            part = window.data[fed:fed + _CHUNK]
+    while not unzip.eof:
+        if fed == len(window.data) and not window.more():
+            return b"".join(parts), 0, "the member has no end"
+        part, before = window.data[fed:fed + _CHUNK], unzip.copy()
+        try:
             parts.append(unzip.decompress(part))
-            fed += len(part)
-    except zlib.error as e:
-        raise BadRecord(str(e)) from e
-    return b"".join(parts), fed - len(unzip.unused_data)
+        except zlib.error as e:
+            # Byte by byte, all that comes before the fault is had.
+            try:
+                for i in range(len(part)):
+                    parts.append(before.decompress(part[i:i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), 0, str(e)
+        fed += len(part)
+    return b"".join(parts), fed - len(unzip.unused_data), ""
+
+
+def _records(content: bytes, fault: str) -> tuple[list[Record], str]:
+    """The good records of a member's content, and the first fault of the member or a record."""
+    # Where only the checksum at the end is wrong, any record may be the changed one, unless its digest speaks for it.
+    doubtful = fault.endswith(("incorrect data check", "incorrect length check"))
+    records, at = [], 0
+    while 0 <= at < len(content):
+        try:
+            record, at = parse_record(content, at)
+            if not doubtful or record.headers.get("warc-block-digest", "").startswith("sha1:"):
+                records.append(record)
+        except BadRecord as e:
+            fault = fault or str(e)
+            at = content.find(b"\nWARC/1.", at) + 1 or -1
+    return records, fault
 
 
 def _plain(window: _Window) -> tuple[Record, int]:
     while True:
         try:
             return parse_record(window.data)
-        except BadRecord:
-            # The record may only not be all there yet, unless its start is wrong or the next one has begun.
-            if not window.data.startswith(b"WARC/1.") or b"\r\n\r\nWARC/1." in window.data or not window.more():
+        except Unfinished:
+            if not window.more():
                 raise
 
 
@@ -131,32 +166,28 @@ def read_records(file: pa.NativeFile) -> Iterator[tuple[int, int, Record | None,
     """``start, end, record, reason`` of every record and gap of an archive.
 
     For a gap the record is None, and the reason is that of its first byte.
+    Records of one member share its place, also with the gap if it has one.
     """
     window, gap, why = _Window(file), None, ""
     while window.data or window.more():
         start = window.at
-        try:
-            if len(window.data) < 8:
-                window.more()
-            if window.data.startswith(MEMBER):
-                content, size = _member(window)
-                records, done = [], 0
-                while done < len(content):
-                    record, taken = parse_record(content[done:] if done else content)
-                    records.append(record)
-                    done += taken
-            else:
+        if len(window.data) < 8:
+            window.more()
+        if window.data.startswith(MEMBER):
+            content, size, fault = _member(window)
+            records, fault = _records(content, fault)
+        else:
+            try:
                 record, size = _plain(window)
-                records = [record]
-        except BadRecord as e:
-            if gap is None:
-                gap, why = start, str(e)
-            window.skip(_next_start(window))
-            continue
-        if gap is not None:
+                records, fault = [record], ""
+            except BadRecord as e:
+                records, size, fault = [], 0, str(e)
+        if fault and gap is None:
+            gap, why = start, fault
+        elif gap is not None and not fault:
             yield gap, start, None, why
             gap = None
-        window.skip(size)
+        window.skip(size or _next_start(window))
         for record in records:
             yield start, window.at, record, ""
     if gap is not None:

@@ -238,6 +238,29 @@ def test_damaged_archives_lose_only_the_damaged_record():
         assert [(a, b) for a, b, r, _ in found if r is None] == [(start, start + len(parts[4]))]
 
 
+def test_a_member_of_many_records_loses_only_what_is_damaged():
+    # Deliberately broken bytes, made for the test.
+    noise = [np.random.default_rng(i).bytes(30_000) for i in range(9)]
+    records = [warc.build_record({"N": str(i), "WARC-Block-Digest": warc.block_digest(b)}, b) for i, b in enumerate(noise)]
+
+    def found(data):
+        return [int(r.headers["n"]) for _, _, r, _ in warc.read_records(io.BytesIO(data)) if r]
+
+    c = zlib.compressobj(1, wbits=31)
+    whole = c.compress(b"".join(records)) + c.flush()
+    assert found(whole) == list(range(9))
+    assert found(whole[:len(whole) * 5 // 9 + 1000]) == [0, 1, 2, 3, 4]
+    records[4] = records[4].replace(noise[4][:9], b"?" * 9)
+    c = zlib.compressobj(1, wbits=31)
+    assert found(c.compress(b"".join(records)) + c.flush()) == [0, 1, 2, 3, 5, 6, 7, 8]
+
+
+def test_a_long_plain_record_may_hold_a_version_line():
+    block = b"x" * 70 + b"\r\n\r\nWARC/1.1 is a format" + b"y" * 300_000
+    data = warc.build_record({"N": "0"}, block) + warc.build_record({"N": "1"}, b"z")
+    assert [r and r.block for _, _, r, _ in warc.read_records(io.BytesIO(data))] == [block, b"z"]
+
+
 def test_equal_pages_are_stored_once(spark):
     page = "<p>" + "x" * 200
     pages = spark.createDataFrame([(3, None, page), (1, "u", page), (2, "u v", "short"), (4, "u", "short"), (5, "u", None)],
