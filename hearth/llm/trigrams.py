@@ -15,7 +15,7 @@ from re import _parser as parser
 import numpy as np
 import pyarrow as pa
 
-#: An alternation that unfolds into more strings than this is not followed further.
+#: An alternation or repeat that unfolds into more strings than this is not followed further.
 MOST_STRINGS = 64
 
 Clause = tuple[frozenset[int], ...]
@@ -43,8 +43,11 @@ def _strings(kind: object, value: object) -> list[str] | None:
             return None
         once = [""]
         for times in range(value[1] + 1):
+            if times:
+                once = [a + b for a in once for b in words]
             out += once if times >= value[0] else []
-            once = [a + b for a in once for b in words][:MOST_STRINGS + 1]
+            if max(len(once), len(out)) > MOST_STRINGS:
+                return None
         return out
     return None
 

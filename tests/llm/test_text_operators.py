@@ -121,8 +121,8 @@ def test_secrets_found_and_masked(spark, no_docs):
 
 
 def test_trigram_queries_never_lose_a_match():
-    texts = pa.array(["a FOObar", "foo", "bazzz qux", "", "fobar"])
-    for regex in ("(?:foo|baz+) ?(?:bar|q)", "ba?z{2,}", "fo{1,2}bar", "[a-z]+"):
+    texts = pa.array(["a FOObar", "foo", "bazzz qux", "", "fobar", "eee"])
+    for regex in ("[abcde]{3}", "(?:foo|baz+) ?(?:bar|q)", "ba?z{2,}", "fo{1,2}bar", "[a-z]+"):
         pattern, query = trigrams.compile_rule(regex, True)
         wanted = np.array(sorted({t for clause in query for ts in clause for t in ts}), int)
         passed = trigrams.TrigramIndex(texts, wanted).candidates(query).tolist()
