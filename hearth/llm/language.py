@@ -21,6 +21,8 @@ from hearth.llm.shared import stored, with_package
 
 #: Labelled rows that a model is fitted on, about.
 SAMPLE_ROWS = 4_000
+#: Of these, and if need be on top of them, rows of each language, about; all rows of a language that has fewer.
+LANGUAGE_ROWS = 200
 #: Words, and runs of each length, that a model keeps for each language.
 KNOWN = 20_000
 LONGEST_RUN = 4
@@ -69,13 +71,17 @@ def _runs(words: DataFrame, length: int) -> DataFrame:
 def fit(labelled: DataFrame, unique: Column, sample_rows: int = SAMPLE_ROWS, known: int = KNOWN) -> LanguageModel:
     """Fits a model on columns ``text, lang``; rows with a NULL in either don't count.
 
-    At most about ``sample_rows`` rows are read, chosen by the hash of
-    ``unique``. The model keeps the ``known`` most frequent words and runs
+    About ``sample_rows`` rows are read, chosen by the hash of ``unique``.
+    Languages that would have fewer than LANGUAGE_ROWS among them get that
+    many, so that a rare language is known as well. The model keeps the ``known`` most frequent words and runs
     of a language, so its size is bounded whatever the table.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64(unique, F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")), "language-rows")
+    share = sample_rows / max(1, sizes.agg(F.sum("_rows")).first()[0] or 0)
+    wanted = F.greatest(F.lit(share), F.when(F.col("_rows") > LANGUAGE_ROWS, LANGUAGE_ROWS / F.col("_rows")).otherwise(1.0))
+    chosen = rows.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64(unique, F.lit("sample")), F.lit(1 << 20)) < wanted * (1 << 20))
     words = stored(chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
                                  .alias("item")).groupBy("lang", "item").count(), "language-words")
     counts = words.select(F.lit(0).alias("length"), "lang", "item", "count")

@@ -271,6 +271,12 @@ def test_equal_pages_are_stored_once(spark):
         ("<urn:page:2>", "response", None, 5), ("<urn:page:4>", "response", None, 5), ("<urn:page:5>", "response", None, 0)}
 
 
+def test_a_rare_language_is_in_the_sample(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id", "IF(id % 5000 = 7, 'hus og elv', 'house and river') AS text", "IF(id % 5000 = 7, 'da', 'en') AS lang")
+    assert language.fit(rows, rows.id, sample_rows=400).languages == ("da", "en")
+
+
 def test_language_of_held_out_texts(spark, no_docs):
     words = {"en": "the river house and was sold", "de": "der fluss das haus und wurde verkauft"}
     rows = [(i, " ".join(np.random.default_rng(i).choice(words[lang].split(), 8)), lang)
