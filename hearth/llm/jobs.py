@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import exact_dedup, language, near_dedup, piece_codec, quality, secret_scan, sequences, sharding, token_files, warc
+from hearth.llm import (exact_dedup, filter_audit, infilling, language, near_dedup, piece_codec, quality, secret_scan,
+                        sequences, sharding, token_files, top_scores, warc)
 from hearth.llm.token_ids import default_tokenizer
 from hearth.sources.tables import read_table
 
@@ -111,3 +112,23 @@ def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None
     return piece_codec.encoded(docs, model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
         (F.crc32(F.col("decoded").cast("binary")) == F.col("text_crc32")).alias("round_trip"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors of highest inner product with each fiftieth one, components in 256ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("values"))
+    return top_scores.top_scores(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and digests of the output and what it restores to."""
+    found = infilling.rearranged(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

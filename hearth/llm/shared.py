@@ -7,6 +7,7 @@ call gets a new place in it, so nothing that exists is ever replaced.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +71,12 @@ class SharedFile:
 def open_file(folder: str, name: str) -> pa.NativeFile:
     system, path = open_folder(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def stored_blocks(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """A Parquet table of the shared folder as a task reads it: at most ``rows`` rows at a time."""
+    from pyarrow import dataset
+
+    system, path = open_folder(folder)
+    found = dataset.dataset(path, filesystem=system, format="parquet")
+    return found.to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1, use_threads=False)
