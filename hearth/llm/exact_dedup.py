@@ -24,7 +24,7 @@ from hearth.llm.shared import SharedFile, new_folder, open_file, stored, with_pa
 #: Texts are compared without these bytes: tab to carriage return, and space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 #: A task forgets the texts it has collapsed when they reach this size.
-COLLAPSE_BYTES = 64 << 20
+COLLAPSE_BYTES = 16 << 20
 #: Bytes of text in a bucket, beyond which it is split.
 BUCKET_BYTES = 32 << 20
 #: Compressed bytes of text that a task reads back, about.

@@ -10,7 +10,7 @@ their number among those of equal length.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +22,42 @@ from hearth.llm.shared import stored, with_package
 from hearth.llm.token_ids import encoder, read_spec
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
+                 names_as_text: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the ids of each text and an end id.
 
     Only texts of more than ``capacity`` ids are cut, into pieces of that
     many of which the first may be shorter. ``ids`` holds little-endian
-    unsigned 32-bit numbers. A NULL or empty text is its end id alone.
+    unsigned 32-bit numbers. A NULL or empty text is its end id alone. With
+    ``names_as_text`` no text makes a special token by naming it.
     """
     with_package(docs.sparkSession)
     spec = read_spec(tokenizer)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(spec).encode
-        for batch in batches:
-            docs_of, pieces, starts, lengths, ids = [], [], [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(text.as_py()) + end
-                total = len(data) // 4
-                start, stop = 0, total % capacity or min(total, capacity)
-                piece = 0
-                while start < total:
-                    docs_of.append(doc)
-                    pieces.append(piece)
-                    starts.append(start)
-                    lengths.append(stop - start)
-                    ids.append(data[4 * start:4 * stop])
-                    start, stop, piece = stop, stop + capacity, piece + 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs_of, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "piece", "start", "length", "ids"])
+        with encoder(spec, names_as_text) as words:
+            for batch in batches:
+                yield pieces_of(batch, words.encode)
+
+    def pieces_of(batch: pa.RecordBatch, encode: Callable[[str | None], bytes]) -> pa.RecordBatch:
+        docs_of, pieces, starts, lengths, ids = [], [], [], [], []
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            data = encode(text.as_py()) + end
+            total = len(data) // 4
+            start, stop = 0, total % capacity or min(total, capacity)
+            piece = 0
+            while start < total:
+                docs_of.append(doc)
+                pieces.append(piece)
+                starts.append(start)
+                lengths.append(stop - start)
+                ids.append(data[4 * start:4 * stop])
+                start, stop, piece = stop, stop + capacity, piece + 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(docs_of, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
+             pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
+            names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")

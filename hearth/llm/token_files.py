@@ -12,7 +12,7 @@ files that ``write_token_files`` returns gives their order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +40,23 @@ def _frame(doc_ids: list[int], texts: list[bytes]) -> bytes:
         header, np.array(doc_ids, "<i8"), lengths, blocks.astype("<u8"), words.astype("<u8")))
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, names_as_text: bool = False) -> DataFrame:
     """Writes the ids of every text and an end id; returns the table of files:
     ``folder, name, part, ids, start``, start being the ids in earlier files.
 
     Documents are in ascending order of doc_id, NULL first, equal ones by
-    text. A NULL or empty text is its end id alone.
+    text. A NULL or empty text is its end id alone. With ``names_as_text`` no
+    text makes a special token by naming it.
     """
     spark = with_package(docs.sparkSession)
     folder, spec, end = new_folder(spark, "token-files"), read_spec(tokenizer), end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out, total = encoder(spec).encode, None, 0
+        with encoder(spec, names_as_text) as words:
+            yield from written(batches, words.encode)
+
+    def written(batches: Iterator[pa.RecordBatch], encode: Callable[[str | None], bytes]) -> Iterator[pa.RecordBatch]:
+        out, total = None, 0
         doc_ids, texts, size = [], [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -109,5 +114,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         start += ids
 
     # A task for each file: the list is short, but what it names is large.
-    spread = files.repartition(max(1, files.count()), "name")
+    spread = files.repartitionByRange(max(1, files.count()), "name")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

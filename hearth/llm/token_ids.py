@@ -13,9 +13,13 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 
-#: Words a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_500_000
+#: Words a worker remembers within a task, about 150 bytes each, and how many
+#: of them it keeps for its next one: the first it met, which are the frequent ones.
+REMEMBERED_WORDS, KEPT_WORDS = 600_000, 150_000
 #: Longer words are encoded each time rather than remembered.
 REMEMBERED_CHARS = 64
 
@@ -77,19 +81,25 @@ class _Words(dict):
     def plain(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def shrink(self) -> None:
+        first = list(islice(self.items(), KEPT_WORDS))
+        self.clear()
+        self.update(first)
+
 
 class TextEncoder:
     """Encodes texts with a tokenizer given by the content of its file.
 
-    Strings that look like special tokens are ordinary text. NULL and
-    empty texts have no ids.
+    A special token's name in a text becomes that token, as the tokenizer does
+    by itself; with ``names_as_text`` it is text like any other, so that a
+    document can't forge an end mark. NULL and empty texts have no ids.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, names_as_text: bool = False):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(spec)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = names_as_text
         self._by_word = _splits_at_spaces(json.loads(spec))
         self._words = _Words(tokenizer)
 
@@ -103,18 +113,28 @@ class TextEncoder:
         else:
             first, *rest = text.split(" ")
         if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
+            self._words.shrink()
         head = self._words.plain(first) if first else b""
         return head + b"".join(map(self._words.__getitem__, rest))
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
+    def shrink(self) -> None:
+        """Lets go of all but the words met first."""
+        if len(self._words) > KEPT_WORDS:
+            self._words.shrink()
+
+
+_ENCODERS: dict[tuple[int, bool], TextEncoder] = {}
 
 
-def encoder(spec: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer, built once per process."""
-    key = hash(spec)
+@contextmanager
+def encoder(spec: str, names_as_text: bool = False) -> Iterator[TextEncoder]:
+    """The worker's encoder for a tokenizer, built once per process and lent to one task at a time."""
+    key = hash(spec), names_as_text
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(spec)
-    return _ENCODERS[key]
+        _ENCODERS[key] = TextEncoder(spec, names_as_text)
+    try:
+        yield _ENCODERS[key]
+    finally:
+        _ENCODERS[key].shrink()

@@ -22,7 +22,7 @@ Clause = tuple[frozenset[int], ...]
 
 
 def _trigrams(word: str) -> frozenset[int]:
-    data = word.lower().encode()
+    data = word.encode().lower()  # of bytes, it changes ASCII letters alone, as the index does
     return frozenset(data[i] << 16 | data[i + 1] << 8 | data[i + 2] for i in range(len(data) - 2))
 
 

@@ -16,6 +16,7 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from hearth.llm.shared import SharedFile, new_folder, open_file, stored, with_package
 
 VERSION = b"WARC/1.1"
+#: What a revisit of an equal payload names as its profile.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER = b"\x1f\x8b\x08"
 #: An archive is closed, and another begun, when it reaches this size.
 ARCHIVE_BYTES = 256 << 20
@@ -37,7 +40,11 @@ class BadRecord(ValueError):
 
 
 class Unfinished(BadRecord):
-    """The data ends before the record does."""
+    """The data ends before the record does, which says to end at ``stop`` if that is known."""
+
+    def __init__(self, reason: str, stop: int = 0):
+        super().__init__(reason)
+        self.stop = stop
 
 
 @dataclass
@@ -71,7 +78,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
     block = data[end + 4:end + 4 + int(length)]
     stop = end + 4 + int(length) + 4
     if stop > len(data):
-        raise Unfinished("the block is not as long as it says")
+        raise Unfinished("the block is not as long as it says", stop)
     if data[stop - 4:stop] != b"\r\n\r\n":
         raise BadRecord("the block is not as long as it says")
     digest = headers.get("warc-block-digest", "")
@@ -89,6 +96,8 @@ class _Window:
 
     def __init__(self, file: pa.NativeFile):
         self._file, self.data, self.at, self.ended = file, b"", 0, False
+        self.size = file.seek(0, 2)
+        file.seek(0)
 
     def more(self) -> bool:
         chunk = self._file.read(max(_CHUNK, len(self.data)))
@@ -97,7 +106,13 @@ class _Window:
         return bool(chunk)
 
     def skip(self, n: int) -> None:
-        self.data, self.at = self.data[n:], self.at + n
+        """Goes on; what a long or wrong record has read far ahead is let go and read again when due."""
+        self.at += n
+        if len(self.data) - n > 4 * _CHUNK:
+            self.data = self.data[n:n + _CHUNK]
+            self._file.seek(self.at + len(self.data))
+        else:
+            self.data = self.data[n:]
 
 
 def _member(window: _Window) -> tuple[bytes, int, str]:
@@ -145,8 +160,8 @@ def _plain(window: _Window) -> tuple[Record, int]:
     while True:
         try:
             return parse_record(window.data)
-        except Unfinished:
-            if not window.more():
+        except Unfinished as e:
+            if window.at + e.stop > window.size or not window.more():
                 raise
 
 
@@ -213,8 +228,12 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(captures: DataFrame) -> DataFrame:
-    """Writes a record for each row of ``with_revisits``; returns ``folder, name`` of the archives."""
+    """Writes a record for each row of ``with_revisits``; returns ``folder, name`` of the archives.
+
+    All records are dated with the time of the call.
+    """
     folder = new_folder(with_package(captures.sparkSession), "archives")
+    date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
@@ -229,12 +248,14 @@ def write_archives(captures: DataFrame) -> DataFrame:
                 block = b"" if refers_to is not None else payload
                 headers = {
                     "WARC-Type": "response" if refers_to is None else "revisit",
+                    "WARC-Date": date,
                     "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
                     "WARC-Target-URI": " ".join((url or "").split()),
                     "WARC-Block-Digest": block_digest(block),
                     "WARC-Payload-Digest": f"sha256:{digest}",
                     "WARC-Payload-Length": str(len(payload))}
                 if refers_to is not None:
+                    headers["WARC-Profile"] = SAME_PAYLOAD
                     headers["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
                 zipped = zlib.compressobj(1, wbits=31)
                 out.write(zipped.compress(build_record(headers, block)) + zipped.flush())
@@ -285,4 +306,4 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     # A task for each archive: the list is short, but what it names is large.
-    return archives.repartition(max(1, archives.count()), "name").mapInArrow(read, _READ)
+    return archives.repartitionByRange(max(1, archives.count()), "name").mapInArrow(read, _READ)

@@ -3,6 +3,7 @@
 import io
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearth.llm import (exact_dedup, language, near_dedup, piece_codec, quality, secret_scan, sequences, set_join,
+from hearth.llm import (exact_dedup, language, near_dedup, numbering, piece_codec, quality, secret_scan, sequences, set_join,
                         sharding, shingles, token_files, token_ids, trigrams, warc, word_packing)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,7 +23,7 @@ def odd_docs(spark):
     """Made-up rows: NULLs, empty and long texts, copies, ties, runs of spaces."""
     long_text = " ".join(f"word{i % 997}" for i in range(9000))
     texts = [None, "", "  \n\t ", PROSE, PROSE, PROSE.replace(" ", "  "), PROSE + " then", long_text, "é 漢字 ß\x00x", "a", "a",
-             "x  y   z \n\n q"]
+             "x  y   z \n\n q", "a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|>  b <|endoftext|>."]
     rows = [(i, t, "en" if i % 3 else None, None, None) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS)
 
@@ -81,7 +82,6 @@ def test_token_files_and_sequences_hold_every_id(odd_docs, no_docs):
 
     path = tokenizer_file("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids = {d: whole.encode(t, add_special_tokens=False).ids for d, t in texts_of(odd_docs).items()}
     start = 0
     for r in sorted(token_files.read_token_files(token_files.write_token_files(odd_docs, path, 2)).collect()):
@@ -98,6 +98,43 @@ def test_token_files_and_sequences_hold_every_id(odd_docs, no_docs):
     assert sequences.packed(sequences.token_pieces(no_docs, path, 512, 0), 512).count() == 0
 
 
+def test_names_of_special_tokens_can_be_text():
+    from tokenizers import Tokenizer
+
+    path, text = tokenizer_file("byte_bpe_50k.json"), "one <|endoftext|> two"
+    library, spec = Tokenizer.from_file(path), token_ids.read_spec(path)
+    for as_text in (False, True):
+        library.encode_special_tokens = as_text
+        with token_ids.encoder(spec, as_text) as words:
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_a_worker_keeps_the_words_it_met_first(monkeypatch):
+    monkeypatch.setattr(token_ids, "KEPT_WORDS", 3)
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 5)
+    spec, text = token_ids.read_spec(tokenizer_file("byte_bpe_50k.json")), " ".join(f"word{i}" for i in range(30))
+    with token_ids.encoder(spec) as words:
+        once = [words.encode(text) for _ in range(3)]
+    assert len(set(once)) == 1 and list(words._words) == ["word1", "word2", "word3"]
+
+
+def test_a_hot_key_is_numbered_by_many_tasks(spark):
+    from pyspark import TaskContext
+    from pyspark.sql import functions as F
+
+    rows = spark.range(400_000).selectExpr("id", "IF(id % 10 = 0, id % 7, 99) AS key")
+    done = numbering.numbered(rows, ["key"], F.xxhash64("id"), [F.col("id")], "n").select("key", "n")
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    groups = done.groupBy("key").agg(F.count("n").alias("rows"), F.countDistinct("n").alias("numbers"), F.max("n").alias("last"))
+    assert all(r.rows == r.numbers == r["last"] + 1 for r in groups.collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = [r["count"] for r in done.where("key = 99").withColumn("task", task()).groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(shares) < 0.4 * sum(shares)
+
+
 def test_patterns_use_every_length_once():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 33, 34, 50, 7]] = [3, 5, 4, 20, 10, 7, 11]
@@ -122,6 +159,9 @@ def test_secrets_found_and_masked(spark, no_docs):
 
 def test_trigram_queries_never_lose_a_match():
     texts = pa.array(["a FOObar", "foo", "bazzz qux", "", "fobar", "eee"])
+    pattern, query = trigrams.compile_rule("École", False)
+    assert len(trigrams.TrigramIndex(pa.array(["l'École"]), np.array(sorted(
+        {t for clause in query for ts in clause for t in ts}), int)).candidates(query)) == 1
     for regex in ("[abcde]{3}", "(?:foo|baz+) ?(?:bar|q)", "ba?z{2,}", "fo{1,2}bar", "[a-z]+"):
         pattern, query = trigrams.compile_rule(regex, True)
         wanted = np.array(sorted({t for clause in query for ts in clause for t in ts}), int)
@@ -146,7 +186,7 @@ def test_directory_splits_only_overfull_buckets():
 
 def test_near_duplicates(odd_docs, no_docs):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(odd_docs).collect()}
-    assert classes == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11}
+    assert classes == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12, 13: 13, 14: 14}
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
@@ -255,6 +295,16 @@ def test_a_member_of_many_records_loses_only_what_is_damaged():
     assert found(c.compress(b"".join(records)) + c.flush()) == [0, 1, 2, 3, 5, 6, 7, 8]
 
 
+def test_a_wrong_length_costs_one_record_and_little_time():
+    # Deliberately wrong lengths, made for the test: one leads into a later record, one behind the end.
+    records = [warc.build_record({"N": str(i)}, b"%d" % i * 3000) for i in range(8000)]
+    for length in (20_000_000, 900_000_000):
+        broken = [*records[:5], records[5].replace(b"Content-Length: 3000", b"Content-Length: %d" % length), *records[6:]]
+        began = time.monotonic()
+        found = [r.headers["n"] for _, _, r, _ in warc.read_records(io.BytesIO(b"".join(broken))) if r]
+        assert found == [str(i) for i in range(8000) if i != 5] and time.monotonic() - began < 20
+
+
 def test_a_long_plain_record_may_hold_a_version_line():
     block = b"x" * 70 + b"\r\n\r\nWARC/1.1 is a format" + b"y" * 300_000
     data = warc.build_record({"N": "0"}, block) + warc.build_record({"N": "1"}, b"z")
