@@ -2,7 +2,10 @@
 
 Each stage is a function of (spark, docs, data_dir) that works on all the
 documents the one before it kept. ``run`` writes every result as Parquet in
-the shared folder and reads it back as the next stage's input.
+the shared folder and reads it back as the next stage's input. A document
+whose text is NULL or has no words breaks the quality rules and goes in the
+first stage. Columns that a corpus has besides its own stay as they are,
+whatever their names, up to the last stage. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from hearth.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that break a quality rule."""
-    return quality.judged(docs).where("kept").select(*docs.columns)
+    # In one column of their own, the other columns can't be taken for measures.
+    judged = quality.judged(docs.select("text", F.struct("*").alias("whole")))
+    return judged.where("kept").select("whole.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +41,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Masks passwords, keys and tokens in the texts; every document stays."""
-    masked = secret_scan.mask_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    masked = secret_scan.mask_secrets(docs.select("text", others))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return masked.select(*[changed.get(name, F.col("others")[name].alias(name)) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts the documents' token ids into pieces and gives each its place in a sequence."""
-    pieces = sequences.token_pieces(docs, default_tokenizer(), SEQUENCE_TOKENS, end_id=0)
+    pieces = sequences.token_pieces(docs.select("doc_id", "text"), default_tokenizer(), SEQUENCE_TOKENS, end_id=0)
     return sequences.packed(pieces, SEQUENCE_TOKENS)
 
 
