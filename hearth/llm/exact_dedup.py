@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.shared import SharedFile, new_folder, open_file, stored, with_package
+from hearth.llm.shared import SharedFile, giving_back, new_folder, open_file, stored, with_package
 
 #: Texts are compared without these bytes: tab to carriage return, and space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -78,7 +78,7 @@ def _entries(docs: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collapse, _ENTRY)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(giving_back(collapse), _ENTRY)
 
 
 _ARROW_ENTRY = pa.schema([
@@ -129,7 +129,7 @@ def _bodies(entries: DataFrame, folder: str, tasks: int) -> DataFrame:
             segment.close()
 
     ordered = entries.repartition(tasks, "file").sortWithinPartitions("file", "at")
-    return ordered.mapInArrow(fetch, "file string, at long, size long, key long, bucket int, body binary")
+    return ordered.mapInArrow(giving_back(fetch), "file string, at long, size long, key long, bucket int, body binary")
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,7 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     # By the size of the texts to read, not of the entries that name them.
     readers = 1 + sum(r.b for r in sizes) // READ_BYTES
     links = (_bodies(owned, folder, readers).repartition("bucket").sortWithinPartitions("bucket", "key")
-             .mapInArrow(_chains, "file string, at long, link int"))
+             .mapInArrow(giving_back(_chains), "file string, at long, link int"))
     # Texts whose key is theirs alone have no chain.
     entries = stored(index.join(links, ["file", "at"], "left").withColumn("link", F.coalesce("link", F.lit(0))),
                      "text-groups")

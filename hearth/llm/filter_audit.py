@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.shared import new_folder, stored, stored_blocks, with_package
+from hearth.llm.shared import giving_back, new_folder, stored, stored_blocks, with_package
 from hearth.llm.shingles import mixed
 
 FILTERS = "ABCDE"
@@ -59,7 +59,7 @@ def failed_alone(docs: DataFrame) -> DataFrame:
                 [*(batch.column(name) for name in ("doc_id", "part", "text_hash")), pa.array(fails, pa.string())],
                 names=["doc_id", "part", "text_hash", "fails"])
 
-    return _texts(docs).mapInArrow(measure, "doc_id long, part string, text_hash long, fails string")
+    return _texts(docs).mapInArrow(giving_back(measure), "doc_id long, part string, text_hash long, fails string")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -140,10 +140,10 @@ def failures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, counts.may_repeat(batch.column("text_hash"))],
                                              names=[*batch.schema.names, "may_repeat"])
 
-    repeats = _texts(docs).select("doc_id", "text", "text_hash").mapInArrow(only_possible, "doc_id long, text string")
+    repeats = _texts(docs).select("doc_id", "text", "text_hash").mapInArrow(giving_back(only_possible), "doc_id long, text string")
     firsts = repeats.groupBy("text").agg(F.min("doc_id").alias("first_id")).select(
         "first_id", F.xxhash64("text").alias("first_hash"))
-    told = alone.mapInArrow(told_apart, "doc_id long, part string, text_hash long, fails string, may_repeat boolean")
+    told = alone.mapInArrow(giving_back(told_apart), "doc_id long, part string, text_hash long, fails string, may_repeat boolean")
     # Of the possible repeats, all that aren't the first of their text are copies.
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
     copy = F.col("may_repeat") & F.col("first_hash").isNull()

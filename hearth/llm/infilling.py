@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.shared import with_package
+from hearth.llm.shared import giving_back, with_package
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 
@@ -111,7 +111,7 @@ def rearranged(docs: DataFrame, seed: int = 7, rearranged_percent: int = 100, su
                 names=["doc_id", "n", "form", "output", "prefix_chars", "middle_chars"])
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *draws).mapInArrow(
-        rearrange, "doc_id long, n long, form string, output string, prefix_chars long, middle_chars long")
+        giving_back(rearrange), "doc_id long, n long, form string, output string, prefix_chars long, middle_chars long")
 
 
 def restored(output: Column, form: Column) -> Column:

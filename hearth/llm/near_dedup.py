@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.set_join import joining_pairs
-from hearth.llm.shared import stored, with_package
+from hearth.llm.shared import giving_back, stored, with_package
 from hearth.llm.shingles import mixed, shingle_sets, signatures
 
 SIMILARITY = 0.8
@@ -56,7 +56,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                     pa.array(sets, pa.binary())], names=["doc_id", "bands", "shingles"])
 
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, bands array<long>, shingles binary")
+        giving_back(sketch), "doc_id long, bands array<long>, shingles binary")
     return found.withColumn("same", F.unhex(F.sha2("shingles", 256)))
 
 
@@ -87,7 +87,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     two = one.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return two.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return two.select("a", "b", "x", "y").mapInArrow(giving_back(compare), "a long, b long")
 
 
 def remaining_links(heads: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hearth.llm.shared import with_package
+from hearth.llm.shared import giving_back, with_package
 from hearth.llm.trigrams import TrigramIndex, compile_rule
 
 
@@ -82,7 +82,7 @@ def find_secrets(df: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MORE_
             yield pa.RecordBatch.from_arrays([*batch.columns, kind], names=[*batch.schema.names, "spans"])
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(scan, f"{names}, spans {SPANS}")
+    return df.mapInArrow(giving_back(scan), f"{names}, spans {SPANS}")
 
 
 def _at_least(rule: SecretRule) -> str:
@@ -113,5 +113,5 @@ def mask_secrets(df: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MORE_
             kept[text] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(kept.values()), names=list(kept))
 
-    return find_secrets(df, rules, text).mapInArrow(masked, df.drop("spans").schema).select(
+    return find_secrets(df, rules, text).mapInArrow(giving_back(masked), df.drop("spans").schema).select(
         *[c for c in columns if c != "spans"])

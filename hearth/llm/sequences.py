@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.numbering import numbered
-from hearth.llm.shared import stored, with_package
+from hearth.llm.shared import giving_back, stored, with_package
 from hearth.llm.token_ids import encoder, read_spec
 
 
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
             names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+        giving_back(cut), "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _Lengths:

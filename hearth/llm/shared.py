@@ -6,8 +6,9 @@ call gets a new place in it, so nothing that exists is ever replaced.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,24 @@ def with_package(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def giving_back(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` for ``mapInArrow``, with its memory given back when a task ends.
+
+    Workers serve one task after another, and allocators keep what a task has
+    freed. Over several jobs that adds up to hundreds of megabytes a worker.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+                trim(0)
+
+    return run
+
+
 def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system of a shared folder, and the folder's path in it."""
     from pyarrow import fs

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm import word_packing
-from hearth.llm.shared import SharedFile, new_folder, open_file, stored, with_package
+from hearth.llm.shared import SharedFile, giving_back, new_folder, open_file, stored, with_package
 from hearth.llm.token_ids import encoder, read_spec
 
 MARK = 0x31_53_44_49_4E_45_4B_54  # "TKENIDS1", read as a little-endian number
@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, names_as_tex
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
-    files = stored(ordered.mapInArrow(write, "folder string, name string, part long, ids long"), "token-file-list")
+    files = stored(ordered.mapInArrow(giving_back(write), "folder string, name string, part long, ids long"), "token-file-list")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
@@ -115,4 +115,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     # A task for each file: the list is short, but what it names is large.
     spread = files.repartitionByRange(max(1, files.count()), "name")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return spread.mapInArrow(giving_back(read), "doc_id long, start long, n_tokens long, ids binary")

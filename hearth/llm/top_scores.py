@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.shared import new_folder, stored_blocks, with_package
+from hearth.llm.shared import giving_back, new_folder, stored_blocks, with_package
 
 LISTS = 2
 #: Bytes of vectors that a task holds while it goes through the queries.
@@ -130,7 +130,7 @@ def _scan(rows: DataFrame, queries: DataFrame, width: int, k: int,
         if size:
             yield from compared(held)
 
-    return rows.mapInArrow(scan, _FOUND)
+    return rows.mapInArrow(giving_back(scan), _FOUND)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
