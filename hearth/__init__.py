@@ -16,4 +16,4 @@ work scales with the number of regions and series:
 * ``hearth.streaming`` restartable Structured Streaming versions of a few jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Sketch accuracy of the bracket pass; the rank error is at most n / accuracy.
 BRACKET_ACCURACY = 100_000
+# Groups of so few values may be sorted in one place.
+SMALL_GROUP = 10_000
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str,
@@ -59,6 +61,42 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     return out.select(*keys, "n", median.alias("median"), "mean")
 
 
+def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, accuracy: int = BRACKET_ACCURACY,
+                   small: int = SMALL_GROUP) -> DataFrame:
+    """keys..., n (non-NULL values) and quantile, for groups as few as steps and months.
+
+    The quantile lies at position 1 + q * (n - 1) of the values in ascending
+    order, on the straight line between its neighbours. Groups of up to ``small``
+    values are sorted whole; of larger ones only the values about that position,
+    as in :func:`exact_median`.
+    """
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    # Wide enough for the sketch's error and for both neighbours.
+    margin = 2.0 / accuracy + 2.0 / small
+    bracket = vals.groupBy(*keys).agg(
+        F.count("_v").alias("n"),
+        F.percentile_approx("_v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("_br"))
+    whole = F.col("n") <= small
+    bracket = bracket.select(
+        *keys, "n", F.when(whole, float("-inf")).otherwise(F.get("_br", 0)).alias("_lo"),
+        F.when(whole, float("inf")).otherwise(F.get("_br", 1)).alias("_hi"))
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    # One row for each group, against all values on the other side. Ties at the ends are counted, not gathered.
+    out = vals.join(F.broadcast(bracket), on=keys).groupBy(*keys, "n", "_lo", "_hi").agg(
+        F.count_if(v <= lo).alias("_below"), F.count_if(v < hi).alias("_inside"),
+        F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("_mid"))
+
+    def at(rank: Column) -> Column:
+        return (F.when(rank <= F.col("_below"), lo).when(rank > F.col("_inside"), hi)
+                .otherwise(F.get("_mid", (rank - F.col("_below") - 1).cast("int"))))
+
+    position = 1 + F.lit(q) * (F.col("n") - 1)
+    first = F.floor(position)
+    low, high = at(first), at(F.least(first + 1, F.col("n")))
+    return out.select(*keys, "n", (low + (position - first) * (high - low)).alias("quantile"))
+
+
 def approx_quantiles(values: Column, probs: Sequence[float], accuracy: int = 10_000) -> Column:
     """percentile_approx with a stated rank error of at most 1 / accuracy."""
     return F.percentile_approx(values, list(probs), accuracy)

@@ -21,7 +21,7 @@ from hearth.plans.releases import home_values
 from hearth.reporting import report_keys
 from hearth.sources.census import (CENSUS_AREA_LSADS, COUNTY_LSAD, METRO_LSAD, read_census,
                                    stub_years)
-from hearth.sources.tables import read_table, table_path
+from hearth.sources.tables import found_table, read_table
 
 # Stub columns of the yearly measures and the type of each output column.
 POPULATION_STUBS = {"population": "POPESTIMATE", "net_migration": "NETMIG"}
@@ -29,7 +29,7 @@ POPULATION_TYPES = {"population": "bigint", "net_migration": "int"}
 
 
 def census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_census(spark, table_path(data_dir, "census_wide"))
+    return read_census(spark, *found_table(spark, data_dir, "census_wide"))
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:

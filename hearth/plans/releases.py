@@ -22,7 +22,7 @@ from hearth.operators.reshape import (distinct_regions, month_dates, region_seri
                                       unpivot_series, with_series)
 from hearth.operators.series import latest, lagged_changes, valid_changes
 from hearth.reporting import report_keys
-from hearth.sources.tables import table_path
+from hearth.sources.tables import found_table
 from hearth.sources.wide import month_columns, read_wide
 
 # Roster size of the metro dimension.
@@ -37,11 +37,11 @@ DISTINCT_RSD = 0.01
 
 
 def home_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_wide(spark, table_path(data_dir, "home_value_wide"))
+    return read_wide(spark, *found_table(spark, data_dir, "home_value_wide"))
 
 
 def rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_wide(spark, table_path(data_dir, "rent_wide"))
+    return read_wide(spark, *found_table(spark, data_dir, "rent_wide"))
 
 
 # DuckDB: the home-value release as a long panel, copies once, NaN as NULL.
@@ -100,7 +100,11 @@ SELECT RegionID, date, zhvi_value, prev_value, pct_change FROM hc"""
 
 def region_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change-and-lag training rows for every ranked region."""
-    wide = home_values(spark, data_dir).where(F.col("SizeRank") > 0)
+    return training_rows_of(home_values(spark, data_dir).where(F.col("SizeRank") > 0))
+
+
+def training_rows_of(wide: DataFrame) -> DataFrame:
+    """Change-and-lag training rows of the regions of a release."""
     rs = region_series(wide)
     rows = rs.select("RegionID", F.inline(lagged_changes(valid_changes(F.col("series")))))
     return rows.select("RegionID", "date", F.col("value").alias("zhvi_value"), "pct_change",
@@ -131,7 +135,7 @@ def _recent_changes(wide: DataFrame, n: int) -> DataFrame:
     vals = F.array(*[F.nanvl(F.col(c), F.lit(None).cast("double")) for c in wide.columns[5:]])
     series = F.transform(vals, lambda v, i: F.struct(F.get(dates, i).alias("date"), v.alias("value")))
     recent = wide.select("RegionID", latest(valid_changes(series), n).alias("changes"))
-    return recent.distinct()
+    return recent.dropDuplicates(["RegionID"])
 
 
 def region_recent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +155,7 @@ SELECT RegionID, CAST(position AS INTEGER) AS position, date, pct_change FROM r
 def _year_over_year(wide: DataFrame, value_name: str, earlier_ok) -> DataFrame:
     """Value against the value 12 month columns earlier, per region."""
     dates = month_dates(wide)
-    vals = F.array(*[F.nanvl(F.col(c), F.lit(None).cast("double")) for c in wide.columns[5:]])
-    regions = wide.select("RegionID", vals.alias("vals")).distinct()
+    regions = distinct_regions(wide)
     pairs = F.transform(F.col("vals"), lambda v, i: F.struct(
         F.get(dates, i).alias("date"), v.alias("value"), F.get(F.col("vals"), i - 12).alias("year_ago")))
     kept = F.filter(pairs, lambda p: p["value"].isNotNull() & earlier_ok(p["year_ago"]))

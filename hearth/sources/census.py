@@ -61,9 +61,10 @@ def read_census(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
+        reader = reader.option("header", True).option("inferSchema", False).option("escape", '"')
     schema = census_schema(reader.load(path).columns)
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("encoding", encoding).option("mode", "FAILFAST")
+        # A quote inside a quoted name is doubled.
+        reader = reader.options(header=True, encoding=encoding, escape='"', mode="FAILFAST")
     return reader.load(path)

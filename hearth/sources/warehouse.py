@@ -6,7 +6,8 @@ publishes the files and then a ``_SUCCESS`` marker; only snapshots with
 the marker are visible, so a job stopped half way leaves nothing a reader
 can see. The current table is the newest visible snapshot. Replacing a
 table (the CBSA backfill) writes a complete new snapshot first; readers
-switch to it when its marker appears. A single writer is assumed, as with
+switch to it when its marker appears. Rows can be added to a snapshot as
+parts of their own, ``v<8 digits>-<5 digits>``, each as all-or-nothing. A single writer is assumed, as with
 the count-then-insert loads the guard models.
 
 Files are listed through the Hadoop FileSystem of the session, so the
@@ -16,14 +17,22 @@ root can be any shared file system the cluster mounts.
 from __future__ import annotations
 
 import logging
+import uuid
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth import __version__
+from hearth.session import checkpoint_dir
+
 log = logging.getLogger("hearth")
 
+#: Session setting that names the folder of all warehouses.
+WAREHOUSE_KEY = "spark.hearth.warehouse"
+
 # The six stored tables, with the column types of the star schema.
 STAR_SCHEMA: dict[str, T.StructType] = {
     "dim_metro": T.StructType([
@@ -68,6 +77,56 @@ TABLE_KEYS = {
 }
 
 
+# What each table holds, and what its columns mean; kept with the stored tables.
+TABLE_COMMENTS: dict[str, tuple[str, dict[str, str]]] = {
+    "dim_metro": ("One row for each metro area; every fact refers to it.", {
+        "metro_id": "Number of the metro, by size when it was first loaded",
+        "zillow_region_name": "Name in the home-value and rent releases, as 'City, ST'",
+        "census_cbsa_code": "Code of the matching census area, NULL until one is found",
+        "state": "Two-letter state"}),
+    "fact_home_values": ("Typical home value of each metro, month and home type.", {
+        "metro_id": "Metro", "date": "Month, by its last day",
+        "home_type": "Segment of homes, such as all_homes", "zhvi_value": "Typical value in USD"}),
+    "fact_rent": ("Typical rent of each metro and month.", {
+        "metro_id": "Metro", "date": "Month, by its last day", "zori_value": "Typical monthly rent in USD"}),
+    "fact_population": ("Population estimates of each metro and year.", {
+        "metro_id": "Metro", "year": "Year of the estimate, for July 1", "population": "Residents",
+        "net_migration": "People who moved in less those who moved out"}),
+    "fact_macro": ("National indicators of each month.", {
+        "date": "Month, by its last day", "mortgage_rate_30y": "Mean 30-year mortgage rate in percent",
+        "case_shiller_index": "National home-price index"}),
+    "fact_forecast": ("Forecast home values of each metro, month and model version.", {
+        "metro_id": "Metro", "forecast_date": "Month that is forecast, by its last day",
+        "predicted_zhvi": "Forecast typical value in USD", "model_version": "Model or run that made the forecast",
+        "created_at": "When the forecast was loaded"}),
+}
+
+
+COMMENTS_SCHEMA = "table_name string, column_name string, comment string"
+
+
+def _settled(spark: SparkSession, folder: str) -> str:
+    """A short name for what a data folder holds now: its files' names, sizes and times."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return f"{zlib.crc32(repr((folder, files)).encode()):08x}"
+
+
+def place(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder where a job keeps what it stores, so that its next call finds it.
+
+    It lies in the folder that the session setting ``spark.hearth.warehouse``
+    names. Where that is unset, it lies in the checkpoint folder, and there a data
+    folder whose files change gets another place, as does a new version of this
+    library: neither takes over what was derived before.
+    """
+    root = spark.conf.get(WAREHOUSE_KEY, None)
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{__version__}-{_settled(spark, data_dir)}"
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Columns by name in schema order, cast to the stored types; columns
     the input lacks are NULL (``created_at`` defaults to the load time)."""
@@ -104,7 +163,8 @@ class Warehouse:
         snaps = self._snapshots(table)
         if not snaps:
             raise FileNotFoundError(f"{table} has no committed snapshot under {self.root}")
-        return self.spark.read.schema(STAR_SCHEMA[table]).parquet(f"{self.root}/{table}/{snaps[-1]}")
+        current = [s for s in snaps if s[:9] == snaps[-1][:9]]
+        return self.spark.read.schema(STAR_SCHEMA[table]).parquet(*[f"{self.root}/{table}/{s}" for s in current])
 
     def row_count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
@@ -112,7 +172,7 @@ class Warehouse:
     def write_snapshot(self, table: str, df: DataFrame) -> str:
         """Writes a complete new snapshot; it becomes current on commit."""
         snaps = self._snapshots(table)
-        n = int(snaps[-1][1:]) + 1 if snaps else 0
+        n = int(snaps[-1][1:9]) + 1 if snaps else 0
         # A stopped earlier attempt may have left an uncommitted folder.
         while self._fs.exists(self._Path(f"{self.root}/{table}/v{n:08d}")):
             n += 1
@@ -120,11 +180,28 @@ class Warehouse:
         conform(df, table).write.mode("errorifexists").parquet(path)
         return path
 
+    def add_rows(self, table: str, df: DataFrame) -> None:
+        """Adds rows to the current snapshot, all or nothing; what is stored stays as it is."""
+        current = self._snapshots(table)[-1][:9]
+        n = 1
+        while self._fs.exists(self._Path(f"{self.root}/{table}/{current}-{n:05d}")):
+            n += 1
+        conform(df, table).write.mode("errorifexists").parquet(f"{self.root}/{table}/{current}-{n:05d}")
+
     def create_star_schema(self) -> None:
-        """Creates every missing table as an empty committed snapshot."""
+        """Creates every missing table as an empty committed snapshot, and stores the comments."""
         for table, schema in STAR_SCHEMA.items():
             if not self.exists(table):
                 self.write_snapshot(table, self.spark.createDataFrame([], schema))
+        if not self.exists("comments"):
+            rows = [(table, column, text) for table, (about, columns) in TABLE_COMMENTS.items()
+                    for column, text in [(None, about), *columns.items()]]
+            self.spark.createDataFrame(rows, COMMENTS_SCHEMA).coalesce(1).write.parquet(
+                f"{self.root}/comments/v{uuid.uuid4().hex}")
+
+    def comments(self) -> DataFrame:
+        """``table_name, column_name, comment`` of the stored tables; a table's own comment has no column_name."""
+        return self.spark.read.schema(COMMENTS_SCHEMA).parquet(f"{self.root}/comments/{self._snapshots('comments')[0]}")
 
     def load_if_empty(self, table: str, build: Callable[[], DataFrame],
                       validate: Callable[[DataFrame], None] | None = None) -> int:

@@ -43,7 +43,7 @@ def _header(spark: SparkSession, path: str, fmt: str) -> list[str]:
     # Parquet: the footer; CSV: the first line only (no inference pass).
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
+        reader = reader.option("header", True).option("inferSchema", False).option("escape", '"')
     return reader.load(path).columns
 
 
@@ -56,7 +56,8 @@ def read_wide(spark: SparkSession, path: str, fmt: str = "parquet",
     schema = wide_schema(_header(spark, path, fmt))
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("encoding", encoding).option("mode", "FAILFAST")
+        # A quote inside a quoted name is doubled.
+        reader = reader.options(header=True, encoding=encoding, escape='"', mode="FAILFAST")
     months = [f"m_{month_column_date(name):%Y_%m_%d}" for name in schema.names[5:]]
     return reader.load(path).toDF(*schema.names[:5], *months)
 

@@ -1,22 +1,30 @@
-"""Streaming jobs over macro envelopes and stored home-value rows."""
+"""Streaming jobs over macro envelopes and stored home-value rows.
+
+The jobs over a data folder keep their sink and progress in the place that
+:func:`~hearth.sources.warehouse.place` gives, so a later call goes on where
+the last one ended.
+"""
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearth.operators.resample import monthly_means
+from hearth.plans.accuracy import usable, with_steps
+from hearth.plans.loads import ALL_HOMES
 from hearth.plans.macro import observations
-from hearth.session import checkpoint_dir, ship_package
+from hearth.session import ship_package
 from hearth.sources.macro import MACRO_SERIES_SCHEMA
-from hearth.sources.tables import table_path
+from hearth.sources.tables import read_table, table_path
+from hearth.sources.warehouse import place
+from hearth.streaming.sinks import BatchSink
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("metro_id", T.LongType(), True),
@@ -42,6 +50,16 @@ SERIES_STATE_SCHEMA = T.StructType([
     T.StructField("last_price", T.DoubleType(), True),
 ])
 
+FORECAST_ERRORS_SCHEMA = T.StructType([
+    T.StructField("metro_id", T.LongType(), True),
+    T.StructField("model_version", T.StringType(), True),
+    T.StructField("forecast_date", T.DateType(), True),
+    T.StructField("step", T.IntegerType(), True),
+    T.StructField("predicted_zhvi", T.DoubleType(), True),
+    T.StructField("actual", T.DoubleType(), True),
+    T.StructField("start", T.DoubleType(), True),
+])
+
 CHANGE_EVENTS_SCHEMA = T.StructType([
     T.StructField("metro_id", T.LongType(), True),
     T.StructField("home_type", T.StringType(), True),
@@ -60,49 +78,6 @@ CHANGE_STATE_SCHEMA = T.StructType([
 ])
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    """The schema plus the ``batch`` folder column of a per-batch sink."""
-    return T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-
-
-def _committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
-    """{batch id: folder} of every committed batch attempt in a sink; the
-    first committed attempt of a batch wins."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{sink}/batch=*/attempt=*/_SUCCESS")) or []
-    out: dict[int, str] = {}
-    for status in sorted(str(s.getPath().getParent().toString()) for s in found):
-        batch = int(status.rstrip("/").split("/")[-2].split("=")[1])
-        out.setdefault(batch, status)
-    return out
-
-
-def _write_batch_once(batch: DataFrame, sink: str, batch_id: int) -> None:
-    """Writes a micro batch's rows unless that batch already committed.
-
-    A batch replayed after a stop has the same id and the same input, so
-    a committed copy is kept and the replay writes nothing. An attempt
-    stopped half way has no commit marker, stays invisible, and the
-    replay writes a fresh attempt folder beside it."""
-    spark = batch.sparkSession
-    if batch_id in _committed_batches(spark, sink):
-        return
-    batch.write.mode("errorifexists").parquet(
-        os.path.join(sink, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
-
-
-def _read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Rows of every committed batch, with its id as ``batch``."""
-    paths = list(_committed_batches(spark, sink).values())
-    if not paths:
-        return spark.createDataFrame([], _with_batch(schema))
-    # One scan, however many batches there are.
-    batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/attempt=", 1).cast("long")
-    return spark.read.schema(schema).parquet(*paths).select("*", batch.alias("batch"))
-
-
 def _run(writer, checkpoint: str) -> None:
     """Processes everything available, then stops (``availableNow``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -131,17 +106,17 @@ def run_macro_monthly_means(spark: SparkSession, source: str, sink: str, checkpo
     batch and written under the batch id; a replayed batch that already
     committed writes nothing, so nothing is counted twice."""
     rows = _stream(spark, source, MACRO_SERIES_SCHEMA, max_files).dropDuplicates(["series_id"])
+    stored = BatchSink(spark, sink, MONTHLY_MEANS_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         obs = observations(batch).where(F.col("frequency").startswith("Weekly"))
-        _write_batch_once(monthly_means(obs, ["series_id"], "date", "value"), sink, batch_id)
+        stored.write(monthly_means(obs, ["series_id"], "date", "value"), batch_id)
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_macro_monthly_means(spark: SparkSession, sink: str) -> DataFrame:
-    out = _read_batches(spark, sink, MONTHLY_MEANS_SCHEMA)
-    return out.select(*[f.name for f in MONTHLY_MEANS_SCHEMA.fields])
+    return BatchSink(spark, sink, MONTHLY_MEANS_SCHEMA).read().drop("batch")
 
 
 # ---- per-series count and latest price ---------------------------------------
@@ -162,15 +137,12 @@ def run_series_state(spark: SparkSession, source: str, sink: str, checkpoint: st
         F.max("date").alias("last_date"),
         F.max_by("zhvi_value", "date").alias("last_price"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_once(batch, sink, batch_id)
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(agg.writeStream.outputMode("update").foreachBatch(BatchSink(spark, sink, SERIES_STATE_SCHEMA).write), checkpoint)
 
 
 def read_series_state(spark: SparkSession, sink: str) -> DataFrame:
     """The latest emitted state of every series."""
-    log = _read_batches(spark, sink, SERIES_STATE_SCHEMA)
+    log = BatchSink(spark, sink, SERIES_STATE_SCHEMA).read()
     w = Window.partitionBy("metro_id", "home_type").orderBy(F.col("batch").desc())
     latest = log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.select("metro_id", "home_type", "rows", "prices", "first_date", "last_date", "last_price")
@@ -234,39 +206,101 @@ def read_history_changes(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select("metro_id", "home_type", "date", "change.*").where("pct_change IS NOT NULL")
 
 
+# ---- accuracy of stored forecasts ----------------------------------------------
+
+def run_forecast_monitor(spark: SparkSession, source: str, forecasts: DataFrame, sink: str, checkpoint: str,
+                         max_files: int | None = None) -> None:
+    """Streams fact rows into the realised error of every stored forecast.
+
+    A forecast needs two values: that of its own month, and that of the month
+    before its run began, which a no-change forecast would repeat. Each arriving
+    value is joined to the forecasts that need it, and the state keeps what has
+    arrived. A forecast is emitted when its second value comes, whichever that
+    is, and so it is stored once."""
+    dated = with_steps(forecasts).where(usable(F.col("predicted_zhvi")))
+    needs = dated.select("metro_id", "model_version", "forecast_date", "step", "predicted_zhvi", F.inline(F.array(
+        F.struct(F.col("forecast_date").alias("date"), F.lit("actual").alias("role")),
+        F.struct(F.last_day(F.add_months("first_date", -1)).alias("date"), F.lit("start").alias("role")))))
+    values = _stream(spark, source, HISTORY_SCHEMA, max_files).where(
+        (F.col("home_type") == ALL_HOMES) & usable(F.col("zhvi_value"))).select("metro_id", "date", "zhvi_value")
+
+    def value_of(role: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col("zhvi_value"))).alias(role)
+
+    met = values.join(needs, ["metro_id", "date"]).groupBy(
+        "metro_id", "model_version", "forecast_date", "step", "predicted_zhvi").agg(value_of("actual"), value_of("start"))
+    stored = BatchSink(spark, sink, FORECAST_ERRORS_SCHEMA)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored.write(batch.where("actual IS NOT NULL AND start IS NOT NULL"), batch_id)
+
+    _run(met.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+
+
+def read_forecast_monitor(spark: SparkSession, sink: str) -> DataFrame:
+    """Accuracy of every run and step, beside that of expecting no change."""
+    error = F.col("predicted_zhvi") / F.col("actual") - 1
+    return BatchSink(spark, sink, FORECAST_ERRORS_SCHEMA).read().groupBy("model_version", "step").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("model_mape"), F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("start") / F.col("actual") - 1)).alias("flat_mape"))
+
+
 # ---- jobs over a data folder ---------------------------------------------------
 
-def _workspace(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+def _workspace(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = place(spark, data_dir, name)
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
 
 
-def _source(data_dir: str, table: str) -> str:
-    path = table_path(data_dir, table)
-    return path if os.path.isdir(path) else path + "*"
+def _source(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A folder as it is; a single file as a pattern, since streams read folders or patterns."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return table_path(data_dir, table) + ("" if fs.getFileStatus(path).isDirectory() else "*")
 
 
 def stream_macro_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means of weekly series, maintained from a stream of envelopes."""
-    sink, ckpt = _workspace(spark, "macro-means")
-    run_macro_monthly_means(spark, _source(data_dir, "macro_series"), sink, ckpt)
+    sink, ckpt = _workspace(spark, data_dir, "macro-means")
+    run_macro_monthly_means(spark, _source(spark, data_dir, "macro_series"), sink, ckpt)
     return read_macro_monthly_means(spark, sink)
 
 
 def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series counts and latest price, maintained from a stream of rows."""
-    sink, ckpt = _workspace(spark, "series-state")
-    run_series_state(spark, _source(data_dir, "home_value_history"), sink, ckpt)
+    sink, ckpt = _workspace(spark, data_dir, "series-state")
+    run_series_state(spark, _source(spark, data_dir, "home_value_history"), sink, ckpt)
     return read_series_state(spark, sink)
 
 
 def stream_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month changes per series, revised as late rows arrive."""
-    sink, ckpt = _workspace(spark, "history-changes")
-    run_history_changes(spark, _source(data_dir, "home_value_history"), sink, ckpt)
+    sink, ckpt = _workspace(spark, data_dir, "history-changes")
+    run_history_changes(spark, _source(spark, data_dir, "home_value_history"), sink, ckpt)
     return read_history_changes(spark, sink)
 
 
+def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every stored forecast run, kept up to date from a stream of home values."""
+    sink, ckpt = _workspace(spark, data_dir, "forecast-monitor")
+    run_forecast_monitor(spark, _source(spark, data_dir, "home_value_history"),
+                         read_table(spark, data_dir, "forecast_history"), sink, ckpt)
+    return read_forecast_monitor(spark, sink)
+
+
+# DuckDB: accuracy of every run and step over the whole table.
+STREAM_FORECAST_MONITOR_SQL = """
+WITH v AS (SELECT metro_id, date, zhvi_value AS v FROM home_value_history
+           WHERE home_type = 'all_homes' AND zhvi_value > 0 AND isfinite(zhvi_value)),
+f AS (SELECT *, min(forecast_date) OVER (PARTITION BY metro_id, model_version) AS first_date FROM forecast_history),
+e AS (SELECT model_version, CAST(date_diff('month', first_date, forecast_date) + 1 AS INTEGER) AS step,
+             predicted_zhvi / a.v - 1 AS error, s.v / a.v - 1 AS flat
+      FROM f JOIN v a ON a.metro_id = f.metro_id AND a.date = forecast_date
+      JOIN v s ON s.metro_id = f.metro_id AND s.date = CAST(date_trunc('month', first_date) - INTERVAL 1 DAY AS DATE)
+      WHERE predicted_zhvi > 0 AND isfinite(predicted_zhvi))
+SELECT model_version, step, count(*) AS forecasts, avg(abs(error)) AS model_mape, avg(error) AS bias,
+       avg(abs(flat)) AS flat_mape FROM e GROUP BY 1, 2"""
+
 # DuckDB: per-series counts and latest price over the whole table.
 STREAM_SERIES_STATE_SQL = """
 SELECT metro_id, home_type, count(*) AS rows, count(zhvi_value) AS prices, min(date) AS first_date,

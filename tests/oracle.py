@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("home_value_wide", "rent_wide", "census_wide", "macro_series",
-          "metro_roster", "home_value_history")
+          "metro_roster", "home_value_history", "forecast_history")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
