@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.set_join import joining_pairs
+from hearth.llm.set_join import meeting_pairs
 from hearth.llm.shared import giving_back, stored, with_package
 from hearth.llm.shingles import mixed, shingle_sets, signatures
 
@@ -29,8 +29,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: Members of a bucket that are ordered together, about.
 MEMBERS_TOGETHER = 1000
-#: Bytes of shingles in a part of a bucket, about; a task joins two parts at a time.
-PART_BYTES = 4 << 20
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -93,28 +91,22 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 def remaining_links(heads: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a < b`` between the roots of texts that are similar and share a bucket.
 
-    ``heads`` has ``id, root, bands, bytes``, the last being the size of a
-    text's shingles, and ``sets`` has ``id, shingles``.
+    ``heads`` has ``id, root, bands`` and ``sets`` has ``id, shingles``. Similar
+    texts without a common bucket are linked too where they meet.
     """
-    def join(members: pa.Table) -> pa.Table:
-        roots = members.column("root").to_numpy()
-        found = joining_pairs([np.frombuffer(v.as_buffer(), np.uint32) for v in members.column("shingles")],
-                              roots, similarity)
-        ends = np.sort(roots[np.array(found, np.int64).reshape(-1, 2)], axis=1)
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
-
-    members = heads.select("id", "root", "bytes", F.explode("bands").alias("bucket"))
+    members = heads.select("id", "root", F.explode("bands").alias("bucket"))
     # In a bucket of three, leader and neighbour are all there is to compare with.
     mixed = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("root").alias("least"), F.max("root").alias("most"),
-        F.ceil(F.sum("bytes") / PART_BYTES).alias("parts")).where("n > 3 AND least < most").select("bucket", "parts")
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    tiles = members.join(mixed, "bucket").select(
-        "bucket", "id", "root", "parts", part.alias("part"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")).where(
-        "parts = 1 OR part != other").select(
-        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root")
-    return tiles.join(sets, "id").groupBy("bucket", "low", "high").applyInArrow(join, "a long, b long").distinct()
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("least"), F.max("root").alias("most")).where(
+        "n > 3 AND least < most")
+    asked = members.join(mixed, "bucket", "left_semi").select("id", "root").distinct()
+    open_sets = stored(asked.join(sets, "id").select("id", "root", "shingles"), "open-sets")
+    pairs = stored(meeting_pairs(open_sets.withColumnRenamed("shingles", "elements"), similarity), "pairs")
+    found = similar_pairs(pairs, open_sets, similarity)
+    roots = open_sets.select("id", "root")
+    ends = found.join(roots.select(F.col("id").alias("a"), F.col("root").alias("x")), "a").join(
+        roots.select(F.col("id").alias("b"), F.col("root").alias("y")), "b")
+    return ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -158,10 +150,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     words is a class of its own. Rows with a NULL doc_id have a NULL class.
     An empty table has no rows.
     """
-    sketched = stored(sketches(docs).withColumn("bytes", F.octet_length("shingles")), "sketches")
+    sketched = stored(sketches(docs), "sketches")
     # Copies of one set are compared once, under a number of their own: different texts may share a doc_id.
     heads = stored(sketched.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("bytes").alias("bytes"),
+        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"),
         F.count(F.lit(1)).alias("texts")).withColumn("id", F.monotonically_increasing_id()), "heads")
     pairs = stored(candidate_pairs(heads), "pairs")
     asked = heads.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")

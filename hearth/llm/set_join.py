@@ -1,72 +1,112 @@
-"""Similar sets among many, by prefixes of their rarest elements, in numpy.
+"""Similar sets among any number of them, met through their rarest elements.
 
 Two similar sets share so many elements that they can't differ in all of
-their rarest ones. How many of these must be looked at follows from the
-sizes of both sets. Only sets that meet in such an element are compared, so
-that what all sets have in common, a template for instance, brings none
-together.
+their rarest ones. How many of these must be looked at follows from the sizes
+of both sets. Only sets that meet in such an element are compared, so that
+what all sets have in common, a template for instance, brings none together.
+Spark joins the elements, so a group of like sets is the work of many tasks
+and nowhere compared pair by pair.
+
+How rare an element is, is read from a table of fixed size that counts
+elements by their last bits. Any order would find every pair; this one only
+makes meetings few.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearth.llm.shared import giving_back, new_folder, stored, stored_blocks
 
+#: Counters for elements; 8 MB in a task.
+CELLS = 1 << 20
+#: Elements that a task hands on together, about.
+_TOGETHER = 1 << 18
 #: Room for rounding in bounds; it lets more pairs through, never fewer.
 _ROUNDING = 1e-6
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The places ``start, start + 1, ...``, ``count`` of them for each start."""
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+def _elements(value: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint32)
+
+
+def _counted(sets: DataFrame) -> str:
+    """The folder of a table ``cell, n``: how many elements each counter has met."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                np.add.at(met, _elements(value) % CELLS, 1)
+        cells = np.flatnonzero(met)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(met[cells])], names=["cell", "n"])
+
+    folder = new_folder(sets.sparkSession, "element-counts")
+    sets.select("elements").mapInArrow(giving_back(count), "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).write.parquet(folder)
+    return folder
+
+
+def rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """``element, place, id, root, size``: as many of each set's rarest elements, from place 0 on,
+    as a similar set that is no larger must share one of."""
+    folder = _counted(sets)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(CELLS, np.int64)
+        for block in stored_blocks(folder, CELLS):
+            met[block.column("cell").to_numpy()] = block.column("n").to_numpy()
+
+        def rows(found: list[np.ndarray], owners: list[tuple[int, int, int]]) -> pa.RecordBatch:
+            counts = [len(x) for x in found]
+            places = [np.arange(n, dtype=np.int64) for n in counts]
+            owned = np.repeat(np.array(owners, np.int64).reshape(-1, 3), counts, axis=0)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in (found, places)] + [pa.array(owned[:, k]) for k in range(3)],
+                names=["element", "place", "id", "root", "size"])
+
+        for batch in batches:
+            found, owners, held = [], [], 0
+            for i, root, value in zip(*(batch.column(name) for name in ("id", "root", "elements"))):
+                mine = _elements(value)
+                first = np.lexsort((mine, met[mine % CELLS]))[:int(len(mine) * (1 - similarity) + _ROUNDING) + 1]
+                found.append(mine[first].astype(np.int64))
+                owners.append((i.as_py(), root.as_py(), len(mine)))
+                held += len(first)
+                if held >= _TOGETHER:
+                    yield rows(found, owners)
+                    found, owners, held = [], [], 0
+            if found:
+                yield rows(found, owners)
+
+    return sets.select("id", "root", "elements").mapInArrow(
+        giving_back(choose), "element long, place long, id long, root long, size long")
 
 
-def joining_pairs(sets: list[np.ndarray], groups: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of similar sets that join all groups which any similar pair joins.
+def meeting_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``a < b`` of ids that may be similar; no similar pair of different roots is missing.
 
-    ``sets`` have no repeats and are not empty. Sets of one group, given or
-    joined, are not compared.
+    ``sets`` is a stored table of ``id, root, elements``: different 32-bit
+    numbers as bytes, one or more. Sets of one root are not paired.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
-    at, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets)), sizes)
-    group = np.unique(groups[order], return_inverse=True)[1]
-    _, codes, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
-    # Elements are numbered from the rarest on, and each set is in that order.
-    codes = np.argsort(np.argsort(counts, kind="stable"))[codes]
-    codes = codes[np.lexsort((codes, owner))]
-    place = np.arange(len(codes)) - at[owner]
+    entries = stored(rarest(sets, similarity), "rare-elements")
     # Sets of s and t elements are similar if they share (s + t) * part or more.
     part = similarity / (1 + similarity)
-    early = place <= sizes[owner] * (1 - 2 * part) + _ROUNDING
-
-    def index(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        entries = np.flatnonzero(chosen)
-        entries = entries[np.argsort(codes[entries], kind="stable")]
-        n = np.bincount(codes[entries], minlength=len(counts))
-        return entries, np.cumsum(n) - n, n
-
-    # Sets of the largest group look only at the others.
-    in_largest = group == np.argmax(np.bincount(group))
-    everyone, others = index(early), index(early & ~in_largest[owner])
-    pairs, held = [], np.zeros(len(counts), bool)
-    for i in range(1, len(sets)):
-        entries, starts, n = others if in_largest[i] else everyone
-        mine = codes[at[i]:at[i] + sizes[i]]
-        first = mine[:int(sizes[i] * (1 - similarity) + _ROUNDING) + 1]
-        met = entries[_spread(starts[first], n[first])]
-        other = owner[met]
-        shared = part * (sizes[i] + sizes[other]) - _ROUNDING
-        other = np.unique(other[
-            (other < i) & (group[other] != group[i]) & (place[met] + shared <= sizes[other])
-            & (np.repeat(np.arange(len(first)), n[first]) + shared <= sizes[i])])
-        if not len(other):
-            continue
-        held[mine] = True
-        size = sizes[other]
-        both = np.add.reduceat(held[codes[_spread(at[other], size)]], np.cumsum(size) - size, dtype=np.int64)
-        held[mine] = False
-        for j in other[both >= similarity * (sizes[i] + size - both)]:
-            if group[j] != group[i]:
-                pairs.append((int(order[j]), int(order[i])))
-                group[group == group[j]] = group[i]
-    return pairs
+    # Of two sets, the smaller one needs to show fewer of its elements.
+    small = entries.where(F.col("place") <= F.col("size") * (1 - 2 * part) + _ROUNDING).select(
+        "element", *[F.col(name).alias(f"{name}_a") for name in ("root", "id", "size", "place")])
+    large = entries.select("element", *[F.col(name).alias(f"{name}_b") for name in ("root", "id", "size", "place")])
+    # Roots meet first, so that the many sets of one root never meet each other.
+    roots = small.select("element", "root_a").distinct().join(
+        large.select("element", "root_b").distinct(), "element").where("root_a != root_b")
+    met = small.join(roots, ["element", "root_a"]).join(large, ["element", "root_b"])
+    shared = part * (F.col("size_a") + F.col("size_b")) - _ROUNDING
+    return met.where(
+        ((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("id_a") < F.col("id_b"))))
+        & (F.col("size_a") + _ROUNDING >= similarity * F.col("size_b"))
+        & (F.col("place_a") + shared <= F.col("size_a")) & (F.col("place_b") + shared <= F.col("size_b"))
+    ).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()

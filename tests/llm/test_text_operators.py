@@ -211,24 +211,41 @@ def test_near_duplicates_of_texts_that_share_a_doc_id(spark):
         [(1, 1, 2), (5, 1, 2), (5, 5, 2), (7, 5, 2), (8, 8, 1), (8, 8, 1), (None, None, 2), (None, None, 2)])
 
 
-def test_set_join_equals_brute_force():
+def similar_in_all(sets, similarity):
+    return {(a, b) for b in range(len(sets)) for a in range(b)
+            if (n := len(np.intersect1d(sets[a], sets[b]))) >= similarity * (len(sets[a]) + len(sets[b]) - n)}
+
+
+def set_rows(spark, sets, roots):
+    rows = [(i, int(root), bytearray(x.astype(np.uint32).tobytes())) for i, (x, root) in enumerate(zip(sets, roots))]
+    return spark.createDataFrame(rows, "id long, root long, elements binary").persist()
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_no_similar_pair_of_sets_is_missed(spark, similarity):
     random = np.random.default_rng(11)
-    for similarity in (0.5, 0.8):
-        base = random.choice(5000, 60, replace=False)
-        sets = [np.union1d(random.choice(base, random.integers(40, 60), replace=False),
-                           random.integers(5000, 9000, random.integers(0, 12))).astype(np.uint32) for _ in range(150)]
-        given = np.where(np.arange(150) < 20, 0, np.arange(150))
-
-        def joined(pairs):
-            group = given.copy()
-            for a, b in pairs:
-                group[group == max(group[a], group[b])] = min(group[a], group[b])
-            return group.tolist()
-
-        every = [(a, b) for b in range(150) for a in range(b)
-                 if (n := len(np.intersect1d(sets[a], sets[b]))) >= similarity * (len(sets[a]) + len(sets[b]) - n)]
-        pairs = set_join.joining_pairs(sets, given, similarity)
-        assert set(map(lambda p: tuple(sorted(p)), pairs)) <= set(every) and joined(pairs) == joined(every)
+    base = random.choice(5000, 60, replace=False)
+    sets = [np.union1d(random.choice(base, random.integers(40, 60), replace=False),
+                       random.integers(5000, 9000, random.integers(0, 12))) for _ in range(150)]
+    sets += [np.arange(n) for n in (1, 2, 4, 5, 6)]
+    roots = np.where(np.arange(len(sets)) < 20, 0, np.arange(len(sets)))
+    met = [tuple(r) for r in set_join.meeting_pairs(set_rows(spark, sets, roots), similarity).collect()]
+    assert len(met) == len(set(met)) and all(a < b and roots[a] != roots[b] for a, b in met)
+    assert {(a, b) for a, b in similar_in_all(sets, similarity) if roots[a] != roots[b]} <= set(met)
+
+
+def test_meetings_grow_with_a_group_not_with_its_square(spark):
+    """Sets that share 79% meet only if they share something rare: here each tenth has a partner at 0.8 or more."""
+    def met(count):
+        sets = []
+        for i in range(count):
+            own = 10_000 + 100 * i + np.arange(40)
+            sets.append(np.r_[np.arange(300), own])
+            if i % 10 == 0:
+                sets.append(np.r_[np.arange(300), own[:10], own[10:] + 50])
+        return set_join.meeting_pairs(set_rows(spark, sets, range(len(sets))), 0.8).count()
+
+    assert met(300) == 30 and met(3000) <= 330
 
 
 def test_signatures_estimate_weighted_similarity():
