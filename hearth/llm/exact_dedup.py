@@ -6,7 +6,9 @@ the index. A directory of key prefixes doubles where a bucket is overfull,
 so that buckets are of like size. Only entries whose key occurs again are
 read back: the owner of a bucket takes them in key order, keeps a chain of
 the different texts under each key, and compares bytes. A text that a third
-of all rows repeat reaches its owner once for each task, not for each row.
+of all rows repeat leaves each task once, not once for each row. Where so many
+tasks hold it that one owner would be long at it, several owners compare a
+part each, and what they find equal is compared again, until one is left.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ COLLAPSE_BYTES = 16 << 20
 BUCKET_BYTES = 32 << 20
 #: Compressed bytes of text that a task reads back, about.
 READ_BYTES = 8 << 20
+#: Entries of one key that an owner compares, about; with every further round it takes twice as many.
+COMPARED_TOGETHER = 32
 #: Bits by which the directory can grow.
 MOST_BITS = 12
 
@@ -129,23 +133,61 @@ def _bodies(entries: DataFrame, folder: str, tasks: int) -> DataFrame:
             segment.close()
 
     ordered = entries.repartition(tasks, "file").sortWithinPartitions("file", "at")
-    return ordered.mapInArrow(giving_back(fetch), "file string, at long, size long, key long, bucket int, body binary")
+    return ordered.mapInArrow(giving_back(fetch), "file string, at long, size long, slot long, bucket int, body binary")
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries in key order -> the place of each one's text in the chain of its key."""
-    key, chain = None, []
+    """Entries in slot order -> for each one, the first entry of its slot that has the same text."""
+    slot, chain = None, {}
     for batch in batches:
-        links = []
-        for k, body in zip(batch.column("key").to_pylist(), batch.column("body")):
-            body = body.as_py()
-            if k != key:
-                key, chain = k, []
-            if body not in chain:
-                chain.append(body)
-            links.append(chain.index(body))
+        firsts = []
+        places = zip(*(batch.column(name).to_pylist() for name in ("slot", "file", "at")))
+        for (of, file, at), body in zip(places, batch.column("body")):
+            if of != slot:
+                slot, chain = of, {}
+            firsts.append(chain.setdefault(body.as_py(), (file, at)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("file"), batch.column("at"), pa.array(links, pa.int32())], names=["file", "at", "link"])
+            [batch.column("file"), batch.column("at"), pa.array([f for f, _ in firsts], pa.string()),
+             pa.array([a for _, a in firsts], pa.int64())], names=["file", "at", "first_file", "first_at"])
+
+
+def _first_entries(index: DataFrame, folder: str) -> DataFrame:
+    """``file, at, first_file, first_at``: one entry to stand for all of equal text.
+
+    Entries whose key is theirs alone are left out.
+    """
+    left, found, together = index.select("file", "at", "size", "key"), None, COMPARED_TOGETHER
+    prefix = F.shiftrightunsigned("slot", 64 - MOST_BITS)
+    while True:
+        again = left.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        parts = F.ceil(F.col("n") / together)
+        part = F.pmod(F.xxhash64("file", "at"), parts)
+        # The first part keeps the key's own place in the directory, the others get places elsewhere.
+        dealt = stored(left.join(again, "key").select(
+            "file", "at", "size", "key", F.when(part == 0, F.col("key")).otherwise(F.xxhash64("key", part)).alias("slot"),
+            (parts > 1).alias("split")), "text-slots")
+        sizes = dealt.groupBy(prefix.alias("p")).agg(  # 2 ** MOST_BITS rows at most
+            F.sum("size").alias("b"), F.max("split").alias("split")).collect()
+        buckets = directory({r.p: r.b for r in sizes})
+        owned = dealt.withColumn("bucket", F.get(F.lit(buckets), prefix.cast("int"))).select(
+            "file", "at", "size", "slot", "bucket")
+        # By the size of the texts to read, not of the entries that name them.
+        readers = 1 + sum(r.b for r in sizes) // READ_BYTES
+        firsts = stored(_bodies(owned, folder, readers).repartition("bucket").sortWithinPartitions("bucket", "slot")
+                        .mapInArrow(giving_back(_chains), "file string, at long, first_file string, first_at long"),
+                        "equal-entries")
+        if found is None:
+            found = firsts
+        else:
+            further = firsts.toDF("first_file", "first_at", "file_now", "at_now")
+            found = found.join(further, ["first_file", "first_at"], "left").select(
+                "file", "at", F.coalesce("file_now", "first_file").alias("first_file"),
+                F.coalesce("at_now", "first_at").alias("first_at"))
+        if not any(r.split for r in sizes):
+            return found
+        standing = firsts.where("file = first_file AND at = first_at").select("file", "at")
+        left = dealt.where("split").join(standing, ["file", "at"], "left_semi").select("file", "at", "size", "key")
+        together *= 2
 
 
 def equal_texts(docs: DataFrame) -> DataFrame:
@@ -158,28 +200,20 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     spark = with_package(docs.sparkSession)
     folder = new_folder(spark, "text-index")
     index = stored(_entries(docs, folder), "text-entries")
-    again = index.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    chained = index.select("file", "at", "size", "key").join(again, "key", "left_semi")
-    prefix = F.shiftrightunsigned("key", 64 - MOST_BITS)
-    sizes = chained.groupBy(prefix.alias("p")).agg(F.sum("size").alias("b")).collect()  # 2 ** MOST_BITS at most
-    buckets = directory({r.p: r.b for r in sizes})
-    owned = chained.withColumn("bucket", F.get(F.lit(buckets), prefix.cast("int"))).select(
-        "file", "at", "size", "key", "bucket")
-    # By the size of the texts to read, not of the entries that name them.
-    readers = 1 + sum(r.b for r in sizes) // READ_BYTES
-    links = (_bodies(owned, folder, readers).repartition("bucket").sortWithinPartitions("bucket", "key")
-             .mapInArrow(giving_back(_chains), "file string, at long, link int"))
-    # Texts whose key is theirs alone have no chain.
-    entries = stored(index.join(links, ["file", "at"], "left").withColumn("link", F.coalesce("link", F.lit(0))),
-                     "text-groups")
+    entries = stored(index.join(_first_entries(index, folder), ["file", "at"], "left"), "text-groups")
     order = F.struct(F.col("points"), -F.coalesce("best", F.lit(_LAST)), F.col("file"), F.col("at"))
-    groups = entries.groupBy("key", "link").agg(
+    shared = entries.where("first_file IS NOT NULL")
+    # Stored, so that Spark can divide the entries of a large group among tasks when they are joined.
+    groups = stored(shared.groupBy("first_file", "first_at").agg(
         F.max_by(F.struct("best", "file", "at"), order).alias("keep"),
-        F.sum(F.size("ids")).cast("long").alias("group_size"))
-    rows = entries.join(groups, ["key", "link"]).select(
+        F.sum(F.size("ids")).cast("long").alias("group_size")), "text-keepers")
+    alone = entries.where("first_file IS NULL").select(
+        "digest", F.struct("best", "file", "at").alias("keep"), F.size("ids").cast("long").alias("group_size"),
+        "best_at", F.lit(True).alias("here"), "ids")
+    together = shared.join(groups, ["first_file", "first_at"]).select(
         "digest", "keep", "group_size", "best_at",
-        ((F.col("keep.file") == F.col("file")) & (F.col("keep.at") == F.col("at"))).alias("here"),
-        F.posexplode("ids").alias("i", "doc_id"))
+        ((F.col("keep.file") == F.col("file")) & (F.col("keep.at") == F.col("at"))).alias("here"), "ids")
+    rows = alone.union(together).select("*", F.posexplode("ids").alias("i", "doc_id"))
     return rows.select("doc_id", F.col("keep.best").alias("keep_id"), "group_size",
                        (F.col("here") & (F.col("i") == F.col("best_at"))).alias("kept"),
                        F.col("digest").alias("text_sha256"))

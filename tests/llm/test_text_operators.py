@@ -180,6 +180,19 @@ def test_equal_texts(odd_docs, no_docs):
     assert exact_dedup.equal_texts(no_docs).count() == 0
 
 
+def test_copies_in_many_tasks_are_compared_in_rounds(spark, monkeypatch):
+    """Three entries of a key at a time: 40 tasks hold the same text, which then takes several rounds."""
+    monkeypatch.setattr(exact_dedup, "COMPARED_TOGETHER", 3)
+    rows = [(i, PROSE if i % 2 else f"{PROSE} {i % 50}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(40)
+    texts, groups = dict(rows), defaultdict(list)
+    for i, text in rows:
+        groups[text].append(i)
+    found = exact_dedup.equal_texts(docs).collect()
+    assert {tuple(r)[:4] for r in found} == {(i, min(groups[t]), len(groups[t]), i == min(groups[t])) for i, t in texts.items()}
+    assert len(found) == len(rows)
+
+
 def test_directory_splits_only_overfull_buckets():
     assert exact_dedup.directory({0: 5, 1: 5, 7: 1}, bucket_bytes=6, most_bits=3) == [0, 1, 2, 2, 4, 4, 4, 4]
 
