@@ -1,12 +1,13 @@
 """Classes of near-duplicate texts, by banded weighted minwise signatures.
 
 Texts of one shingle set are one from the start. Signatures are cut into
-bands, and texts that agree in a band meet in its bucket. A bucket is never
-expanded into all pairs: each member is first compared with the bucket's
+bands, and texts that agree in a band meet in its bucket. A bucket is not
+written out as all its pairs: each member is first compared with the bucket's
 leader and with its neighbour in a random order that differs from band to
 band, which connects most of what is similar. Where a bucket then still
 holds several classes, its members are joined on their rarest shingles, so
-that no similar pair of a bucket is left out. Comparisons count common
+that no similar pair of a bucket is left out (``set_join`` says what that
+costs in large groups). Comparisons count common
 shingles exactly. Classes are the connected texts.
 """
 
