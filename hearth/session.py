@@ -48,7 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="hearth-ckpt-")
         spark.conf.set(CHECKPOINT_DIR_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if current.rstrip("/") not in (spark.sparkContext.getCheckpointDir() or ""):  # each setting makes a new folder there
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
