@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.shared import SharedFile, giving_back, new_folder, open_file, stored, with_package
+from hearth.llm.shared import SharedFile, giving_back, new_folder, open_file, stored, stored_alone, with_package
 
 #: Texts are compared without these bytes: tab to carriage return, and space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -198,7 +198,11 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     its original text, then the smallest doc_id. An empty table has no rows.
     """
     spark = with_package(docs.sparkSession)
-    folder = new_folder(spark, "text-index")
+    return stored_alone(spark, lambda: _equal_texts(docs), "equal-texts")
+
+
+def _equal_texts(docs: DataFrame) -> DataFrame:
+    folder = new_folder(docs.sparkSession, "text-index")
     index = stored(_entries(docs, folder), "text-entries")
     entries = stored(index.join(_first_entries(index, folder), ["file", "at"], "left"), "text-groups")
     order = F.struct(F.col("points"), -F.coalesce("best", F.lit(_LAST)), F.col("file"), F.col("at"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.set_join import meeting_pairs
-from hearth.llm.shared import giving_back, stored, with_package
+from hearth.llm.shared import giving_back, stored, stored_alone, with_package
 from hearth.llm.shingles import mixed, shingle_sets, signatures
 
 SIMILARITY = 0.8
@@ -151,6 +151,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     words is a class of its own. Rows with a NULL doc_id have a NULL class.
     An empty table has no rows.
     """
+    return stored_alone(docs.sparkSession, lambda: _near_duplicates(docs, similarity), "near-duplicates")
+
+
+def _near_duplicates(docs: DataFrame, similarity: float) -> DataFrame:
     sketched = stored(sketches(docs), "sketches")
     # Copies of one set are compared once, under a number of their own: different texts may share a doc_id.
     heads = stored(sketched.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(

@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin letters.
 STOP_WORDS = (
+    # English, German, French, Spanish
     "the", "of", "and", "to", "in", "is", "that", "for", "was", "on", "with", "as", "are",
     "der", "die", "und", "den", "von", "zu", "das", "mit", "des", "ein", "ist", "im",
     "le", "la", "les", "et", "du", "une", "est", "que", "dans", "pour", "de", "un",
     "el", "los", "las", "y", "del", "se", "por", "con", "una", "para", "en",
+    # Italian, Portuguese, Dutch, Swedish, Danish and Norwegian
+    "di", "il", "che", "per", "non", "do", "da", "em", "os", "uma", "het", "een", "van", "och", "og", "som", "av", "af",
+    # Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian, Vietnamese
+    "i", "w", "na", "nie", "z", "je", "v", "cu", "din", "a", "az", "hogy", "ja", "ei", "ve", "bir", "bu", "yang", "dan",
+    "của", "là",
 )
+_STOP_FORMS = tuple(dict.fromkeys(form for word in STOP_WORDS for form in (word, word.capitalize(), word.upper())))
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,8 @@ class Rule:
     most: float | None = None
     #: Texts of fewer words are too short for the ratio to mean anything.
     from_words: int = 0
+    #: The count of words that this goes by.
+    words: str = "n_words"
 
 
 #: What every text must satisfy.
@@ -52,7 +61,8 @@ RULES = (
     Rule("plausible_mean_word_length", "word_chars", "n_words", least=2, most=15),
     Rule("few_symbols", "n_symbols", "n_words", most=0.3),
     Rule("few_repeated_lines", "n_dup_lines", "n_lines", most=0.5, from_words=50),
-    Rule("some_stop_words", "n_stop_words", "n_words", least=0.01, from_words=80),
+    # Says nothing about texts in other scripts.
+    Rule("some_stop_words", "n_stop_words", "n_latin_words", least=0.01, from_words=80, words="n_latin_words"),
     Rule("mostly_letters", "n_letters", "word_chars", least=0.5),
 )
 
@@ -102,13 +112,15 @@ def measures(df: DataFrame, text: str = "text") -> DataFrame:
     n_words; word_chars, code points in words; n_symbols, characters of
     ``#*$%&|<>``; n_lines, lines with a word; n_dup_lines, those equal to
     an earlier one; n_repeat_words, words in windows of five words that the
-    text holds twice or more; n_stop_words; n_letters.
+    text holds twice or more; n_stop_words, in small letters, in capitals or
+    with a capital first; n_latin_words, words that begin with A to z; n_letters.
     """
     body = F.coalesce(F.col(text), F.lit(""))
 
     def of_words(words: Column) -> list[Column]:
         return [F.size(words), F.length(F.array_join(words, "")), _words_in_repeats(_window_hashes(words)),
-                F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS)))]
+                F.size(F.filter(words, lambda w: w.isin(*_STOP_FORMS))),
+                F.size(F.filter(words, lambda w: (w >= "A") & (w < "{")))]
 
     def of_lines(lines: Column) -> list[Column]:
         return [F.size(lines), F.size(lines) - F.size(F.array_distinct(lines))]
@@ -123,7 +135,7 @@ def measures(df: DataFrame, text: str = "text") -> DataFrame:
         "n_letters": F.length(F.regexp_replace(body, r"\P{L}+", "")).cast("long")})
     return found.withColumns({
         name: F.get(source, F.lit(at)).cast("long")
-        for source, names in (("_of_words", ("n_words", "word_chars", "n_repeat_words", "n_stop_words")),
+        for source, names in (("_of_words", ("n_words", "word_chars", "n_repeat_words", "n_stop_words", "n_latin_words")),
                               ("_of_lines", ("n_lines", "n_dup_lines")))
         for at, name in enumerate(names)}).drop("_of_words", "_of_lines")
 
@@ -137,7 +149,7 @@ def holds(rule: Rule) -> Column:
         kept = kept & (part >= F.lit(rule.least) * whole)
     if rule.most is not None:
         kept = kept & (part <= F.lit(rule.most) * whole)
-    return kept | (F.col("n_words") < rule.from_words) if rule.from_words else kept
+    return kept | (F.col(rule.words) < rule.from_words) if rule.from_words else kept
 
 
 def verdict(rules: Sequence[Rule]) -> Column:

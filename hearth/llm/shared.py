@@ -1,7 +1,8 @@
 """Tables and binary files in the folder that driver and executors share.
 
 The folder is the one the cluster names in ``spark.checkpoint.dir``. Every
-call gets a new place in it, so nothing that exists is ever replaced.
+call gets a new place in it, so nothing that exists is ever replaced. What
+only an operator's own steps need is removed when its result is stored.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hearth.session import checkpoint_dir, ship_package
 
 
+#: The folders given out since the innermost ``stored_alone`` began.
+_GIVEN_OUT: ContextVar[list[str] | None] = ContextVar("given_out", default=None)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if (given_out := _GIVEN_OUT.get()) is not None:
+        given_out.append(folder)
+    return folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -29,6 +38,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, steps: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The rows that ``steps`` returns, stored; the tables and files made on the way to them are then removed.
+
+    Only folders that ``new_folder`` has given out during this call are removed.
+    """
+    path, given_out = new_folder(spark, name), []
+    outer = _GIVEN_OUT.set(given_out)
+    try:
+        rows = steps()
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        _GIVEN_OUT.reset(outer)
+        for folder in given_out:
+            made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_package(spark: SparkSession) -> SparkSession:
     """Makes this package importable in the workers that run Python."""
     ship_package(spark)

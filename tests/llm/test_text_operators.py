@@ -13,6 +13,7 @@ import pytest
 
 from hearth.llm import (exact_dedup, language, near_dedup, numbering, piece_codec, quality, secret_scan, sequences, set_join,
                         sharding, shingles, token_files, token_ids, trigrams, warc, word_packing)
+from hearth.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the old house by the river was sold in spring and nobody knew who had bought it or why"
@@ -52,6 +53,15 @@ def test_quality_measures(odd_docs, no_docs):
     assert quality.judged(no_docs).count() == 0
 
 
+def test_stop_words_in_capitals_and_other_scripts(spark):
+    """Clean texts stay however they are written; a list of names without any function word goes."""
+    names = " ".join(f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
+    russian = " ".join(f"слово{chr(0x430 + i % 32)}{chr(0x430 + i // 32)}" for i in range(120))
+    english = " ".join(f"THE WORD{chr(65 + i % 26)}{chr(65 + i // 26)}" for i in range(60))
+    rows = spark.createDataFrame([(names,), (russian,), (english,)], "text string")
+    assert {r.text: r.kept for r in quality.judged(rows).collect()} == {names: False, russian: True, english: True}
+
+
 def test_shards_are_gapless_and_near_equal(spark, no_docs):
     rows = spark.range(4000).selectExpr("id", "id % 97 + 1 AS size", "IF(id < 1300, 0, id) AS text")
     placed = sharding.balanced_shards(rows, "size", ["text"], ["id"], 7).collect()
@@ -197,6 +207,18 @@ def test_directory_splits_only_overfull_buckets():
     assert exact_dedup.directory({0: 5, 1: 5, 7: 1}, bucket_bytes=6, most_bits=3) == [0, 1, 2, 2, 4, 4, 4, 4]
 
 
+@pytest.mark.parametrize("operator", [exact_dedup.equal_texts, near_dedup.near_duplicates])
+def test_only_the_result_stays_in_the_shared_folder(spark, odd_docs, operator):
+    def filled():
+        with os.scandir(checkpoint_dir(spark)) as folders:
+            return {folder.name for folder in folders if os.listdir(folder)}
+
+    before = filled()
+    rows = operator(odd_docs)
+    assert len(filled() - before) == 1
+    assert rows.count() == odd_docs.count()
+
+
 def test_near_duplicates(odd_docs, no_docs):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(odd_docs).collect()}
     assert classes == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, 12: 12, 13: 13, 14: 14}
