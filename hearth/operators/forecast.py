@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.dates import next_month_end
+from hearth.operators.boosting import BoostedTreesModel
 from hearth.operators.series import LAGS
 
 # Months forecast ahead, and the number of latest changes that seed a series.
@@ -92,19 +93,24 @@ def recurse_with_expression(state: DataFrame, keys: Sequence[str],
 
 def recurse_with_model(state: DataFrame, keys: Sequence[str], model, id_col: str,
                        horizon: int = HORIZON, features_col: str = "features") -> DataFrame:
-    """Recursive forecast with a fitted Spark ML regressor.
+    """Recursive forecast with fitted boosted trees or any Spark ML regressor.
 
-    Each step assembles (id, lag_1, lag_3, lag_6, lag_12, month) from the
+    Boosted trees predict a series' whole path at once. For others, each step assembles (id, lag_1, lag_3, lag_6, lag_12, month) from the
     state arrays, scores all series at once with ``model.transform`` and
     appends the prediction to the history and the output path. The loop
     builds a chain of narrow projections; nothing is collected.
     """
     from pyspark.ml.feature import VectorAssembler
 
-    assembler = VectorAssembler(
-        inputCols=[id_col] + [f"lag_{k}" for k in LAGS] + ["month"], outputCol=features_col)
     if id_col not in keys:
         raise ValueError(f"{id_col} must be one of the keys")
+    if isinstance(model, BoostedTreesModel):
+        ahead = model.changes_ahead(F.col(id_col), F.col("changes"), F.month("last_date"), LAGS, horizon)
+        # The history grows by a change with each step.
+        return recurse_with_expression(state.withColumn("_ahead", ahead), keys, lambda history, month: F.get(
+            F.col("_ahead"), F.size(history) - F.size("changes")), horizon)
+    assembler = VectorAssembler(
+        inputCols=[id_col] + [f"lag_{k}" for k in LAGS] + ["month"], outputCol=features_col)
     pred_col = model.getOrDefault("predictionCol")
     cur = state.select(*keys, F.col("changes").alias("_hist"),
                        F.col("last_price").alias("_price"), F.col("last_date").alias("_date"),
