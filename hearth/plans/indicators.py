@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.functions.numbers import growth, nan_to_null, safe_ratio
 from hearth.operators.quantiles import exact_median
-from hearth.operators.reshape import region_series, unpivot_series
+from hearth.operators.reshape import distinct_regions, month_dates, region_series, unpivot_series
+from hearth.operators.series import shifted
 from hearth.plans.accuracy import usable
 from hearth.plans.census import (DERIVED_NAMES_CTE, MATCH_CENSUS_ALL_REGIONS_SQL, census, match_census_all_regions)
 from hearth.plans.macro import BUILD_MACRO_CTE, build_macro
@@ -118,6 +122,19 @@ SELECT measure, CAST(lead AS INTEGER) AS lead, count(rate) AS observations, coun
 FROM ev LEFT JOIN ob USING (measure, lead) GROUP BY 1, 2"""
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _bridged(series: pd.Series) -> pd.Series:
+    """Monthly values with the gaps between two usable ones filled along a straight line; others are NaN."""
+    def bridge(values: np.ndarray) -> np.ndarray:
+        values = np.asarray(values, float)
+        known = np.flatnonzero(np.isfinite(values) & (values > 0))
+        if not len(known):
+            return np.full(len(values), np.nan)
+        return np.interp(np.arange(len(values)), known, values[known], left=np.nan, right=np.nan)
+
+    return series.map(bridge)
+
+
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly home-price index for each state and the nation, chained so that regions which enter
     the data don't move it; the nation's stands beside the published one.
@@ -128,19 +145,11 @@ def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = _unambiguous_areas(spark, data_dir).select(
         "RegionID", F.col("POPESTIMATE2020").cast("double").alias("weight")).where("weight > 0")
     wide = home_values(spark, data_dir).where(F.col("StateName").isNotNull())
-    series = region_series(wide, ["RegionID", "StateName"]).join(weights, "RegionID")
-    panel = series.select("RegionID", "StateName", "weight", F.posexplode("series").alias("month", "cell")).select(
-        "RegionID", "StateName", "weight", "month", F.col("cell.date").alias("date"),
-        F.when(usable(F.col("cell.value")), F.struct("month", F.col("cell.value").alias("value"))).alias("known"))
-    by_month = Window.partitionBy("RegionID").orderBy("month")
-    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = by_month.rowsBetween(0, Window.unboundedFollowing)
-    ends = panel.withColumns({"before": F.last("known", ignorenulls=True).over(so_far),
-                              "after": F.first("known", ignorenulls=True).over(from_here)})
-    share = (F.col("month") - F.col("before.month")) / (F.col("after.month") - F.col("before.month"))
-    bridged = F.coalesce("known.value", F.col("before.value") + share * (F.col("after.value") - F.col("before.value")))
-    values = ends.withColumn("now", F.when(F.col("before.month") != F.col("after.month"), bridged).otherwise(
-        F.col("known.value"))).withColumn("then", F.lag("now").over(by_month)).where("now IS NOT NULL")
+    regions = distinct_regions(wide, ["RegionID", "StateName"]).join(weights, "RegionID").select(
+        "StateName", "weight", _bridged("vals").alias("now"))
+    months = F.arrays_zip(month_dates(wide).alias("date"), F.col("now"), shifted(F.col("now"), 1).alias("then"))
+    values = regions.select("StateName", "weight", F.inline(months)).withColumns({
+        c: F.when(usable(F.col(c)), F.col(c)) for c in ("now", "then")}).where("now IS NOT NULL")
     sums = values.groupBy(F.col("StateName").alias("area"), "date").agg(
         F.count(F.lit(1)).alias("regions"),
         F.sum(F.when(F.col("then").isNotNull(), F.col("weight") * F.col("now"))).alias("now"),
