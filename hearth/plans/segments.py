@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
+from multiprocessing.pool import ThreadPool
+
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,8 +43,12 @@ def market_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS
     if kinds < 2:
         placed = points.select("RegionID", "profile", F.lit(0).alias("found"))
     else:
-        models = [KMeans(k=kinds, maxIter=200, tol=1e-7, seed=seed, predictionCol="found").fit(points)
-                  for seed in range(1, ATTEMPTS + 1)]
+        def attempt(seed: int) -> KMeansModel:
+            return KMeans(k=kinds, maxIter=200, tol=1e-7, seed=seed, predictionCol="found").fit(points)
+
+        # Each attempt is a long row of short jobs, so they run side by side.
+        with ThreadPool(ATTEMPTS) as pool:
+            models = pool.map(inheritable_thread_target(spark)(attempt), range(1, ATTEMPTS + 1))
         best = min(models, key=lambda m: (-sum(size > 0 for size in m.summary.clusterSizes), m.summary.trainingCost))
         placed = best.transform(points).select("RegionID", "profile", "found")
     # A row for each segment.
