@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import checks
 from hearth.operators.model import MODEL_VERSION
 from hearth.plans import census, forecasting, loads, macro
+from hearth.session import kept
 from hearth.sources.tables import read_table
 from hearth.sources.warehouse import TABLE_KEYS, Warehouse, place
 
@@ -113,7 +113,7 @@ def add_monthly_forecast(spark: SparkSession, data_dir: str, wh: Warehouse, esti
     version = f"{MODEL_VERSION}_{latest:%Y_%m}"
     if not wh.read("fact_forecast").where(F.col("model_version") == version).isEmpty():
         return 0
-    run = forecasting.forecast_from_history(prices, estimator, version).persist(StorageLevel.MEMORY_AND_DISK)
+    run = kept(forecasting.forecast_from_history(prices, estimator, version))
     try:
         _checked("fact_forecast", wh.read("dim_metro"))(run)
         added = run.count()

@@ -92,6 +92,18 @@ def test_monthly_run_is_added_once_and_leaves_others_alone(spark, small_dir, war
     assert again.exceptAll(after).count() == 0 == after.exceptAll(again).count() and snapshots(warehouses) == before
 
 
+def test_kept_rows_take_a_task_for_each_core(spark, small_dir):
+    merged = loads.refresh_home_values(spark, small_dir)
+    assert merged.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    merged.unpersist()
+
+
+def test_tables_differ_by_any_row_or_copy(spark):
+    one = spark.createDataFrame([(1, None), (2, 0.5)], "a int, b double")
+    assert not loads._differ(one, one.orderBy("b"))
+    assert loads._differ(one, one.limit(1)) and loads._differ(one.limit(1), one) and loads._differ(one, one.union(one))
+
+
 def test_price_path_knows_nothing_after_its_origin(spark, small_dir, tmp_path):
     wide = releases.home_values(spark, small_dir)
     later = wide.columns[-12:]
