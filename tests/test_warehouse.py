@@ -35,6 +35,13 @@ def test_empty_table_loads_once(spark):
     assert [r.metro_id for r in wh.read("fact_rent").collect()] == [1]
 
 
+def test_a_load_writes_no_more_files_than_there_are_cores(spark):
+    wh = Warehouse(spark, _fresh_root())
+    rows = _facts(spark, [(i, dt.date(2024, 1, 31), 1500.0) for i in range(40)]).repartition(40)
+    assert wh.load_if_empty("fact_rent", lambda: rows) == 40
+    assert len(wh.read("fact_rent").inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_bad_load_writes_nothing(spark):
     wh = Warehouse(spark, _fresh_root())
     wh.create_star_schema()
